@@ -78,31 +78,44 @@ def unpivot_metrics(df: DataFrame, keys: Sequence[str], metrics: Sequence[str])
     )
 
 
-def rank_metrics(rows: DataFrame, name_col: str, metrics: Sequence[str]) -> DataFrame:
-    """Boards of rows ranked by each metric within their category (no aggregation)."""
-    long = unpivot_metrics(rows.withColumnRenamed(name_col, "full_name"), ["category", "full_name"], metrics)
-    ranked = top_k_with_ties(long, BOARD, "count", places_for(F.col("category")))
-    return ranked.select(*BOARD_COLUMNS)
+def rank_metrics(rows: DataFrame, name_col: str, metrics: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Boards of rows ranked by each metric within their category (no aggregation).
 
+    ``keys`` are extra board columns, such as a job and micro-batch id.
+    """
+    keys = list(keys)
+    long = unpivot_metrics(rows.withColumnRenamed(name_col, "full_name"), [*keys, "category", "full_name"], metrics)
+    ranked = top_k_with_ties(long, [*keys, *BOARD], "count", places_for(F.col("category")))
+    return ranked.select(*keys, *BOARD_COLUMNS)
 
-def line_boards(commits: DataFrame) -> DataFrame:
+
+def line_boards(commits: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Repositories by summed total, added and deleted lines (sums are null when all inputs are)."""
-    sums = commits.groupBy("category", "full_name").agg(*[F.sum(m).alias(m) for m in COMMIT_TYPES])
-    return rank_metrics(sums, "full_name", COMMIT_TYPES)
+    keys = list(keys)
+    sums = commits.groupBy(*keys, "category", "full_name").agg(*[F.sum(m).alias(m) for m in COMMIT_TYPES])
+    return rank_metrics(sums, "full_name", COMMIT_TYPES, keys)
 
 
-def counter_boards(repos: DataFrame) -> DataFrame:
+def counter_boards(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Repository rows by watchers, forks, open issues and size, without aggregation."""
-    return rank_metrics(repos.select("category", "full_name", *REPO_COUNTER_TYPES), "full_name", REPO_COUNTER_TYPES)
+    keys = list(keys)
+    rows = repos.select(*keys, "category", "full_name", *REPO_COUNTER_TYPES)
+    return rank_metrics(rows, "full_name", REPO_COUNTER_TYPES, keys)
+
 
+def language_board(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Languages by number of rows; places are strict (count, then language, null last).
 
-def language_board(repos: DataFrame) -> DataFrame:
-    """Languages by number of rows; places are strict (count, then language, null last)."""
-    counts = repos.groupBy("category", "language").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("category").orderBy(F.col("count").desc(), F.col("language").asc_nulls_last())
+    The groups are (category, language) pairs, so the window sorts at most one
+    row per language, and the group limit trims them before the shuffle.
+    """
+    keys = list(keys)
+    counts = repos.groupBy(*keys, "category", "language").agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy(*keys, "category").orderBy(F.col("count").desc(), F.col("language").asc_nulls_last())
     ranked = counts.withColumn("placement", F.row_number().over(w))
     kept = ranked.where((F.col("placement") <= ALL_TIME_PLACES) & (F.col("placement") <= places_for(F.col("category"))))
     return kept.select(
+        *keys,
         "category",
         F.lit(LANGUAGE_TYPE).alias("type"),
         F.col("placement").cast("int").alias("placement"),
@@ -111,9 +124,9 @@ def language_board(repos: DataFrame) -> DataFrame:
     )
 
 
-def repo_boards(repos: DataFrame) -> DataFrame:
+def repo_boards(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The five repository boards: four counters and the language board."""
-    return counter_boards(repos).unionByName(language_board(repos))
+    return counter_boards(repos, keys).unionByName(language_board(repos, keys))
 
 
 def placement_order(placement: Column, name: Column) -> Column:
