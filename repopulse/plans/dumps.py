@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from repopulse.functions.columns import LATEST_DAY, day_category, file_extension, repo_name_from_url, utc_date
 from repopulse.operators import documents
 from repopulse.operators import leaderboards as lb
+from repopulse.plans.leaderboards import line_boards_sql, repo_boards_sql
 from repopulse.sources.tables import read_table, run_folder
 
-OID = F.col("_id.`$oid`")
+
+def _oid():
+    return F.col("_id.`$oid`")
 
 
 def flat_commits_of(dump: DataFrame, latest_day: str = LATEST_DAY) -> DataFrame:
     """One flat commit row per dumped document, with repository name and date category."""
     date = F.col("commit.committer.date")
     return dump.select(
-        OID.alias("document_key"),
+        _oid().alias("document_key"),
         date.alias("commit_date"),
         F.col("html_url"),
         F.col("stats.total").alias("total"),
@@ -31,7 +34,7 @@ def flat_commits_of(dump: DataFrame, latest_day: str = LATEST_DAY) -> DataFrame:
 def flat_repos_of(dump: DataFrame, latest_day: str = LATEST_DAY) -> DataFrame:
     """One flat repository row per dumped document, with date category."""
     return dump.select(
-        OID.alias("document_key"),
+        _oid().alias("document_key"),
         "id",
         "full_name",
         "description",
@@ -129,7 +132,7 @@ def language_pushes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_of(dump: DataFrame) -> DataFrame:
     """One row per changed file of each dumped commit; empty or null arrays give none."""
-    exploded = dump.select(OID.alias("document_key"), "sha", F.posexplode("files").alias("_pos", "_f"))
+    exploded = dump.select(_oid().alias("document_key"), "sha", F.posexplode("files").alias("_pos", "_f"))
     return exploded.select(
         "document_key",
         (F.col("_pos") + 1).cast("int").alias("file_index"),
@@ -226,7 +229,7 @@ def repo_extract_oldest(
 ) -> DataFrame:
     """Write the ``n`` repositories first by ``key`` (pushed earliest by default) to a target table."""
     out = _extract(spark, read_table(spark, data_dir, "repo_dump"), key, n, ascending, target, "repo_extract")
-    return out.select("position", OID.alias("document_key"), F.col(key).alias(key.split(".")[-1]))
+    return out.select("position", _oid().alias("document_key"), F.col(key).alias(key.split(".")[-1]))
 
 
 def commit_extract_oldest(
@@ -239,4 +242,119 @@ def commit_extract_oldest(
 ) -> DataFrame:
     """Write the ``n`` commits first by ``key`` (committed earliest by default) to a target table."""
     out = _extract(spark, read_table(spark, data_dir, "commit_dump"), key, n, ascending, target, "commit_extract")
-    return out.select("position", OID.alias("document_key"), F.col(key).alias("commit_date"))
+    return out.select("position", _oid().alias("document_key"), F.col(key).alias("commit_date"))
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+FLAT_COMMITS_FROM_DUMP_SQL = """
+SELECT _id['$oid'] AS document_key,
+       "commit".committer.date AS commit_date,
+       html_url,
+       stats.total AS total,
+       stats.additions AS additions,
+       stats.deletions AS deletions,
+       NULLIF(regexp_extract(html_url, '^.*?://[^/]*/(.*)/commit/', 1), '') AS full_name,
+       CASE WHEN CAST(timezone('UTC', "commit".committer.date) AS DATE) = DATE '2013-08-10'
+            THEN 'latest' ELSE 'all time' END AS category
+FROM commit_dump
+"""
+
+FLAT_REPOS_FROM_DUMP_SQL = """
+SELECT _id['$oid'] AS document_key, id, full_name, description, size, watchers_count, forks_count,
+       open_issues_count, pushed_at, updated_at, language,
+       CASE WHEN CAST(timezone('UTC', pushed_at) AS DATE) = DATE '2013-08-10'
+            THEN 'latest' ELSE 'all time' END AS category
+FROM repo_dump
+"""
+
+COMMIT_DAILY_ACTIVITY_SQL = f"""
+WITH f AS ({FLAT_COMMITS_FROM_DUMP_SQL})
+SELECT full_name, CAST(timezone('UTC', commit_date) AS DATE) AS day, count(*) AS commits,
+       CAST(sum(additions) AS BIGINT) AS additions, CAST(sum(deletions) AS BIGINT) AS deletions
+FROM f WHERE full_name IS NOT NULL AND commit_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAILY_TOP_REPOS_SQL = f"""
+WITH f AS ({FLAT_COMMITS_FROM_DUMP_SQL}),
+g AS (SELECT CAST(timezone('UTC', commit_date) AS DATE) AS day, full_name, CAST(sum(total) AS BIGINT) AS lines
+      FROM f WHERE full_name IS NOT NULL AND commit_date IS NOT NULL GROUP BY 1, 2)
+SELECT day, full_name, lines FROM g
+WHERE lines = (SELECT max(lines) FROM g AS h WHERE h.day = g.day)
+"""
+
+COMMITTER_LEADERBOARD_SQL = """
+WITH c AS (SELECT committer.login AS login, stats.total AS total,
+                  NULLIF(regexp_extract(html_url, '^.*?://[^/]*/(.*)/commit/', 1), '') AS full_name
+           FROM commit_dump WHERE committer.login IS NOT NULL),
+g AS (SELECT login, count(*) AS commits, CAST(sum(total) AS BIGINT) AS lines,
+             count(DISTINCT full_name) AS repositories FROM c GROUP BY login),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY commits DESC) AS INTEGER) AS placement FROM g)
+SELECT placement, login, commits, lines, repositories FROM r WHERE placement <= 10
+"""
+
+OWNER_LEADERBOARD_SQL = """
+WITH g AS (SELECT owner.login AS login, count(*) AS repositories,
+                  CAST(sum(watchers_count) AS BIGINT) AS watchers, CAST(sum(forks_count) AS BIGINT) AS forks
+           FROM repo_dump WHERE owner.login IS NOT NULL GROUP BY 1),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY watchers DESC NULLS LAST) AS INTEGER) AS placement FROM g)
+SELECT placement, login, repositories, watchers, forks FROM r WHERE placement <= 10
+"""
+
+LANGUAGE_PUSHES_BY_MONTH_SQL = """
+SELECT language, CAST(date_trunc('month', timezone('UTC', pushed_at)) AS DATE) AS month, count(*) AS repositories
+FROM repo_dump WHERE pushed_at IS NOT NULL GROUP BY 1, 2
+"""
+
+COMMIT_FILES_FLAT_SQL = """
+WITH e AS (SELECT _id['$oid'] AS document_key, sha, unnest(files) AS f, generate_subscripts(files, 1) AS i
+           FROM commit_dump)
+SELECT document_key, CAST(i AS INTEGER) AS file_index, sha, f.filename AS filename, f.status AS status,
+       f.additions AS additions, f.deletions AS deletions, f.changes AS changes,
+       NULLIF(lower(regexp_extract(regexp_extract(f.filename, '([^/]*)$', 1), '\\.([^.]*)$', 1)), '') AS extension
+FROM e
+"""
+
+FILE_EXTENSION_CHANGES_SQL = f"""
+WITH f AS ({COMMIT_FILES_FLAT_SQL})
+SELECT extension, count(*) AS files, count(DISTINCT document_key) AS commits,
+       CAST(sum(additions) AS BIGINT) AS additions, CAST(sum(deletions) AS BIGINT) AS deletions
+FROM f GROUP BY extension
+"""
+
+DUPLICATE_COMMIT_SHAS_SQL = """
+SELECT sha, count(*) AS documents,
+       count(DISTINCT NULLIF(regexp_extract(html_url, '^.*?://[^/]*/(.*)/commit/', 1), '')) AS repositories
+FROM commit_dump WHERE sha IS NOT NULL GROUP BY sha HAVING count(*) >= 2
+"""
+
+LINES_BY_LANGUAGE_SQL = f"""
+WITH f AS ({FLAT_COMMITS_FROM_DUMP_SQL}),
+r AS (SELECT full_name, language FROM repo_dump WHERE full_name IS NOT NULL)
+SELECT r.language AS language, r.full_name IS NOT NULL AS matched, count(*) AS commits,
+       CAST(sum(f.additions) AS BIGINT) AS additions, CAST(sum(f.deletions) AS BIGINT) AS deletions
+FROM f LEFT JOIN r ON f.full_name = r.full_name
+GROUP BY 1, 2
+"""
+
+
+DUMP_LEADERBOARDS_SQL = f"""
+{line_boards_sql(FLAT_COMMITS_FROM_DUMP_SQL)}
+UNION ALL
+{repo_boards_sql(FLAT_REPOS_FROM_DUMP_SQL)}
+"""
+
+REPO_EXTRACT_OLDEST_SQL = """
+SELECT position, document_key, pushed_at FROM (
+  SELECT row_number() OVER (ORDER BY pushed_at ASC NULLS FIRST, _id['$oid'] ASC) AS position,
+         _id['$oid'] AS document_key, pushed_at FROM repo_dump)
+WHERE position <= 100000
+"""
+
+COMMIT_EXTRACT_OLDEST_SQL = """
+SELECT position, document_key, commit_date FROM (
+  SELECT row_number() OVER (ORDER BY "commit".committer.date ASC NULLS FIRST, _id['$oid'] ASC) AS position,
+         _id['$oid'] AS document_key, "commit".committer.date AS commit_date FROM commit_dump)
+WHERE position <= 100000
+"""

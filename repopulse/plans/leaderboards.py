@@ -79,3 +79,112 @@ def catalogue_winners(catalogue: DataFrame, boards: DataFrame) -> DataFrame:
 def answer_catalogue(spark: SparkSession, data_dir: str, latest_day: str = LATEST_DAY) -> DataFrame:
     """The winner for each of the eleven questions, from the whole-feed boards."""
     return catalogue_winners(catalogue_frame(spark), all_leaderboards(spark, data_dir, latest_day))
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+
+def _accepted_events_sql(feed: str) -> str:
+    """Accepted change events of a feed as JSON text (``ev``), with message coordinates."""
+    return f"""
+SELECT msg_partition, msg_offset, ev FROM (
+  SELECT msg_partition, msg_offset,
+         CASE WHEN json_type(env, '$.payload') = 'OBJECT' THEN CAST(json_extract(env, '$.payload') AS VARCHAR)
+              WHEN json_type(env, '$.payload') = 'VARCHAR'
+                   AND json_valid(json_extract_string(env, '$.payload'))
+                   AND json_type(json_extract_string(env, '$.payload')) = 'OBJECT'
+              THEN json_extract_string(env, '$.payload') END AS ev
+  FROM (SELECT msg_partition, msg_offset,
+               CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS env
+        FROM (SELECT msg_partition, msg_offset, decode(value) AS txt FROM {feed})))
+WHERE ev IS NOT NULL
+"""
+
+
+def _json_text(path: str) -> str:
+    return f"CASE WHEN json_type(ev, '{path}') = 'VARCHAR' THEN json_extract_string(ev, '{path}') END"
+
+
+def _json_bigint(path: str) -> str:
+    return f"CASE WHEN json_type(ev, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(ev, '{path}') AS BIGINT) END"
+
+
+def _json_instant(path: str) -> str:
+    return f"CASE WHEN json_type(ev, '{path}') = 'VARCHAR' THEN TRY_CAST(json_extract_string(ev, '{path}') AS TIMESTAMPTZ) END"
+
+
+def _category_sql(ts: str) -> str:
+    return f"CASE WHEN CAST(timezone('UTC', {ts}) AS DATE) = DATE '2013-08-10' THEN 'latest' ELSE 'all time' END"
+
+
+FLAT_COMMITS_FROM_FEED_SQL = f"""
+SELECT commit_date, html_url, total, additions, deletions,
+       NULLIF(regexp_extract(html_url, '^.*?://[^/]*/(.*)/commit/', 1), '') AS full_name,
+       {_category_sql('commit_date')} AS category
+FROM (SELECT {_json_instant('$.fullDocument.commit.committer.date')} AS commit_date,
+             {_json_text('$.fullDocument.html_url')} AS html_url,
+             {_json_bigint('$.fullDocument.stats.total')} AS total,
+             {_json_bigint('$.fullDocument.stats.additions')} AS additions,
+             {_json_bigint('$.fullDocument.stats.deletions')} AS deletions
+      FROM ({_accepted_events_sql('commit_feed')}))
+"""
+
+FLAT_REPOS_FROM_FEED_SQL = f"""
+SELECT *, {_category_sql('pushed_at')} AS category
+FROM (SELECT {_json_bigint('$.fullDocument.id')} AS id,
+             {_json_text('$.fullDocument.full_name')} AS full_name,
+             {_json_text('$.fullDocument.description')} AS description,
+             {_json_bigint('$.fullDocument.size')} AS size,
+             {_json_bigint('$.fullDocument.watchers_count')} AS watchers_count,
+             {_json_bigint('$.fullDocument.forks_count')} AS forks_count,
+             {_json_bigint('$.fullDocument.open_issues_count')} AS open_issues_count,
+             {_json_instant('$.fullDocument.pushed_at')} AS pushed_at,
+             {_json_instant('$.fullDocument.updated_at')} AS updated_at,
+             {_json_text('$.fullDocument.language')} AS language
+      FROM ({_accepted_events_sql('repo_feed')}))
+"""
+
+
+def line_boards_sql(commit_rows: str) -> str:
+    """Line boards over flat commit rows (with category) given as SQL."""
+    return f"""
+SELECT category, type, placement, full_name, count FROM (
+  SELECT category, type, full_name, CAST(count AS BIGINT) AS count,
+         CAST(rank() OVER (PARTITION BY category, type ORDER BY count DESC NULLS LAST) AS INTEGER) AS placement
+  FROM (SELECT category, full_name, CAST(sum(total) AS BIGINT) AS total,
+               CAST(sum(additions) AS BIGINT) AS additions, CAST(sum(deletions) AS BIGINT) AS deletions
+        FROM ({commit_rows}) GROUP BY 1, 2)
+  UNPIVOT INCLUDE NULLS (count FOR type IN (total, additions, deletions)))
+WHERE placement <= CASE WHEN category = 'latest' THEN 1 ELSE 3 END
+"""
+
+
+def repo_boards_sql(repo_rows: str) -> str:
+    """Counter and language boards over flat repository rows (with category) given as SQL."""
+    return f"""
+SELECT category, type, placement, full_name, count FROM (
+  SELECT category, type, full_name, CAST(count AS BIGINT) AS count,
+         CAST(rank() OVER (PARTITION BY category, type ORDER BY count DESC NULLS LAST) AS INTEGER) AS placement
+  FROM (SELECT category, full_name, watchers_count, forks_count, open_issues_count, size FROM ({repo_rows}))
+  UNPIVOT INCLUDE NULLS (count FOR type IN (watchers_count, forks_count, open_issues_count, size))
+  UNION ALL
+  SELECT category, 'language_count' AS type, language AS full_name, count,
+         CAST(row_number() OVER (PARTITION BY category ORDER BY count DESC, language ASC NULLS LAST) AS INTEGER)
+  FROM (SELECT category, language, count(*) AS count FROM ({repo_rows}) GROUP BY 1, 2))
+WHERE placement <= CASE WHEN category = 'latest' THEN 1 ELSE 3 END
+"""
+
+
+COMMIT_LEADERBOARDS_SQL = line_boards_sql(FLAT_COMMITS_FROM_FEED_SQL)
+REPO_LEADERBOARDS_SQL = repo_boards_sql(FLAT_REPOS_FROM_FEED_SQL)
+ALL_LEADERBOARDS_SQL = f"{COMMIT_LEADERBOARDS_SQL}\nUNION ALL\n{REPO_LEADERBOARDS_SQL}"
+
+ANSWER_CATALOGUE_SQL = f"""
+WITH b AS ({ALL_LEADERBOARDS_SQL}),
+w AS (SELECT category, type, full_name, count FROM (
+        SELECT *, row_number() OVER (PARTITION BY category, type ORDER BY placement, full_name ASC NULLS LAST) AS rn
+        FROM b) WHERE rn = 1),
+c(intent, category, type) AS (VALUES {", ".join(f"('{i}', '{c}', '{t}')" for i, c, t, _ in intents.CATALOGUE)})
+SELECT c.intent, c.category, c.type, w.full_name, w.count, w.category IS NOT NULL AS has_winner
+FROM c LEFT JOIN w ON c.category = w.category AND c.type = w.type
+"""

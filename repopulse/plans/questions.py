@@ -67,3 +67,52 @@ def intent_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("meant_intent", "predicted")
         .agg(F.count_distinct("question_id").alias("questions"))
     )
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+
+def _has_sql(t: str, word: str) -> str:
+    return f"(strpos({t}, '{word}') > 0)"
+
+
+def _any_sql(t: str, words) -> str:
+    return "(" + " OR ".join(_has_sql(t, w) for w in words) + ")"
+
+
+def _dated_sql(t: str, words) -> str:
+    after = [
+        f"(strpos({t}, '{w}') > 0 AND {_any_sql(f'substr({t}, strpos({t}, {chr(39)}{w}{chr(39)}) + {len(w)})', intents.DAY_WORDS)})"
+        for w in words
+    ]
+    starts = [f"(starts_with({t}, '{d}') AND {_any_sql(f'substr({t}, {len(d) + 1})', words)})" for d in intents.DAY_WORDS]
+    return "(" + " OR ".join(after + starts) + ")"
+
+
+def _intent_case_sql(t: str) -> str:
+    day = _any_sql(t, intents.DAY_WORDS)
+    fork = _any_sql(t, intents.FORK_WORDS)
+    rules = [
+        ("1", f"{_has_sql(t, 'watchers')} OR {_has_sql(t, 'watches')}"),
+        ("2", f"{_has_sql(t, 'issues')} AND NOT {day}"),
+        ("3", f"{_has_sql(t, 'largest')} AND NOT {_has_sql(t, 'issues')}"),
+        ("4", f"{_has_sql(t, 'language')} AND NOT {day}"),
+        ("5", _has_sql(t, "active")),
+        ("6", f"{fork} AND NOT {day}"),
+        ("7", _dated_sql(t, ["language"])),
+        ("8", _dated_sql(t, intents.FORK_WORDS)),
+        ("9", _dated_sql(t, ["issues"])),
+        ("10", _has_sql(t, "additions")),
+        ("11", _has_sql(t, "deletions")),
+        (intents.HELP, f"{_has_sql(t, 'he')} OR {_has_sql(t, 'hill')}"),
+    ]
+    whens = " ".join(f"WHEN {cond} THEN '{label}'" for label, cond in rules)
+    return f"CASE WHEN {t} IS NULL THEN '{intents.UNKNOWN}' {whens} ELSE '{intents.UNKNOWN}' END"
+
+
+INTENT_LABELLING_SQL = f"""
+WITH q AS (SELECT question_id, translate(transcript, chr(13) || chr(10), '  ') AS t FROM questions),
+l AS (SELECT question_id, {_intent_case_sql('t')} AS intent FROM q),
+c(intent, category, type) AS (VALUES {", ".join(f"('{i}', '{c}', '{ty}')" for i, c, ty, _ in intents.CATALOGUE)})
+SELECT l.question_id, l.intent, c.category, c.type FROM l LEFT JOIN c ON l.intent = c.intent
+"""
