@@ -93,9 +93,23 @@ def _dated(t: Column, words) -> Column:
     return after | starts
 
 
+def with_intent(df, transcript: str = "transcript", out: str = "intent"):
+    """``df`` with the intent of its transcript column.
+
+    The normalised text is computed once as its own column, so the rule chain
+    reads a column instead of repeating the normalisation in every rule.
+    """
+    staged = df.withColumn("_norm_text", normalise(F.col(transcript)))
+    labelled = staged.withColumn(out, _rules(F.col("_norm_text"), F.col(transcript)))
+    return labelled.drop("_norm_text")
+
+
 def label_intent(transcript: Column) -> Column:
     """The catalogue intent '1'..'11', 'help' or 'unknown' of a transcript."""
-    t = normalise(transcript)
+    return _rules(normalise(transcript), transcript)
+
+
+def _rules(t: Column, transcript: Column) -> Column:
     day = _any(t, DAY_WORDS)
     fork = _any(t, FORK_WORDS)
     rules = [

@@ -27,7 +27,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     frames = read_table(spark, data_dir, "voice_frames").select("session_id").distinct()
     q = read_table(spark, data_dir, "questions").dropDuplicates(["question_id"])
-    q = q.withColumn("intent", intents.label_intent(F.col("transcript")))
+    q = intents.with_intent(q)
     per_q = q.groupBy("session_id").agg(
         F.count_distinct("question_id").alias("questions"),
         F.count_distinct(F.when(~F.col("intent").isin(intents.HELP, intents.UNKNOWN), F.col("question_id"))).alias(

@@ -13,8 +13,7 @@ from repopulse.sources.tables import read_table
 
 def label_questions(questions: DataFrame) -> DataFrame:
     """Each question with its intent and, for catalogue intents, its board."""
-    intent = intents.label_intent(F.col("transcript"))
-    return questions.withColumn("intent", intent).withColumns(
+    return intents.with_intent(questions).withColumns(
         {"category": intents.intent_category(F.col("intent")), "type": intents.intent_type(F.col("intent"))}
     )
 
@@ -61,10 +60,9 @@ def intent_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Human labels against rule-based intents: questions per (meant, predicted) pair."""
     q = read_table(spark, data_dir, "questions").where(F.col("meant_intent").isNotNull())
     q = q.select("question_id", "meant_intent", "transcript").dropDuplicates(["question_id"])
-    predicted = intents.intent_label(intents.label_intent(F.col("transcript")))
+    labelled = intents.with_intent(q).withColumn("predicted", intents.intent_label(F.col("intent")))
     return (
-        q.withColumn("predicted", predicted)
-        .groupBy("meant_intent", "predicted")
+        labelled.groupBy("meant_intent", "predicted")
         .agg(F.count_distinct("question_id").alias("questions"))
     )
 
@@ -116,3 +114,14 @@ l AS (SELECT question_id, {_intent_case_sql('t')} AS intent FROM q),
 c(intent, category, type) AS (VALUES {", ".join(f"('{i}', '{c}', '{ty}')" for i, c, ty, _ in intents.CATALOGUE)})
 SELECT l.question_id, l.intent, c.category, c.type FROM l LEFT JOIN c ON l.intent = c.intent
 """
+
+
+def intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted intent label for every question, from rules backed by a model trained on human labels.
+
+    About 30% of the labelled question ids are held out and never used in training.
+    """
+    from repopulse.operators import models
+
+    q = read_table(spark, data_dir, "questions").select("question_id", "transcript", "meant_intent")
+    return models.fit_and_predict(q.dropDuplicates(["question_id"]))
