@@ -23,9 +23,24 @@ from repopulse.functions import intents
 FALLBACK_LABELS = ("help", "none")
 
 
-def held_out_flag(key: str, share_percent: int = 30) -> F.Column:
-    """A stable held-out marker from a hash of the key (about ``share_percent`` percent)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(100)) < share_percent
+def _bucket(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(100))
+
+
+def held_out_flag(df: DataFrame, key: str, eligible: F.Column, share: float = 0.25) -> F.Column:
+    """A stable held-out marker: the eligible rows whose key hashes into the first buckets.
+
+    The cut is chosen from the row counts of 100 hash buckets (a 100-row
+    aggregate read by the driver) so that at least ``share`` of the eligible
+    rows are held out, however few there are.
+    """
+    counts = {r[0]: r[1] for r in df.where(eligible).groupBy(_bucket(key)).count().collect()}
+    total = sum(counts.values())
+    cut, seen = 0, 0
+    while cut < 100 and seen < share * total:
+        seen += counts.get(cut, 0)
+        cut += 1
+    return eligible & (_bucket(key) < cut)
 
 
 def fit_and_predict(
@@ -43,7 +58,7 @@ def fit_and_predict(
     q = intents.with_intent(questions).withColumn("rule_label", intents.intent_label(F.col("intent")))
     q = q.withColumn("text", F.lower(F.coalesce(F.col("transcript"), F.lit(""))))
     labelled = F.col("meant_intent").isNotNull() & F.col("transcript").isNotNull()
-    q = q.withColumn("held_out", labelled & held_out_flag("question_id"))
+    q = q.withColumn("held_out", held_out_flag(q, "question_id", labelled))
     fell_through = F.col("rule_label").isin(*FALLBACK_LABELS)
     train = q.where(labelled & ~F.col("held_out") & fell_through)
     if train.isEmpty():
@@ -68,3 +83,58 @@ def fit_and_predict(
     confident = (F.col("_support") >= min_support) & (F.col("_p") >= min_probability)
     predicted = F.when(fell_through & confident, F.col("_learned")).otherwise(F.col("rule_label"))
     return scored.select("question_id", predicted.alias("predicted"), "held_out")
+
+
+# Repetitions of one file extension kept as features of one repository.
+EXTENSION_REPEATS = 20
+
+
+def repo_features(repos: DataFrame, files: DataFrame) -> DataFrame:
+    """Word tokens of each repository: name and description words plus changed-file extensions.
+
+    ``files`` holds ``full_name, extension`` per changed file. Extensions are
+    counted per repository first (one row per repository and extension), so a
+    repository with very many commits adds a bounded number of tokens.
+    """
+    ext_counts = files.where(F.col("extension").isNotNull()).groupBy("full_name", "extension").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    ext_tokens = ext_counts.groupBy("full_name").agg(
+        F.flatten(
+            F.collect_list(
+                F.array_repeat(F.concat(F.lit("ext_"), F.col("extension")), F.least(F.col("n"), F.lit(EXTENSION_REPEATS)).cast("int"))
+            )
+        ).alias("ext_tokens"),
+        F.sum("n").alias("matched_files"),
+    )
+    text = F.lower(F.concat_ws(" ", F.regexp_replace(F.coalesce(F.col("name"), F.lit("")), r"[-_.]", " "), F.col("description")))
+    base = repos.select(F.col("_id.`$oid`").alias("document_key"), "full_name", "language", text.alias("text"))
+    joined = base.join(ext_tokens, "full_name", "left")
+    return joined.withColumn("matched_files", F.coalesce(F.col("matched_files"), F.lit(0)))
+
+
+def fit_language_model(docs: DataFrame, features: int = 1 << 16) -> DataFrame:
+    """``document_key, predicted_language, held_out`` for every repository document.
+
+    Trains on documents with a language that are not held out; predictions are
+    always languages seen in training.
+    """
+    known = F.col("language").isNotNull()
+    docs = docs.withColumn("held_out", held_out_flag(docs, "document_key", known))
+    tokenised = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\\p{L}\\p{N}]+").transform(docs)
+    tokenised = tokenised.withColumn(
+        "tokens", F.concat(F.col("_words"), F.coalesce(F.col("ext_tokens"), F.array().cast("array<string>")))
+    )
+    train = tokenised.where(known & ~F.col("held_out"))
+    pipeline = Pipeline(
+        stages=[
+            StringIndexer(inputCol="language", outputCol="label"),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
+            NaiveBayes(smoothing=0.5, modelType="multinomial"),
+        ]
+    )
+    model = pipeline.fit(train)
+    labels = model.stages[0].labels
+    scored = model.stages[2].transform(model.stages[1].transform(tokenised))
+    predicted = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
+    return scored.select("document_key", predicted.alias("predicted_language"), "held_out", "matched_files")

@@ -358,3 +358,20 @@ SELECT position, document_key, commit_date FROM (
          _id['$oid'] AS document_key, "commit".committer.date AS commit_date FROM commit_dump)
 WHERE position <= 100000
 """
+
+
+def repo_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language for every dumped repository, learned from names, descriptions and changed files.
+
+    At least a quarter of the repositories with a known language are held out of training.
+    """
+    from repopulse.operators import models
+
+    repos = read_table(spark, data_dir, "repo_dump")
+    files = files_of(read_table(spark, data_dir, "commit_dump"))
+    commit_names = read_table(spark, data_dir, "commit_dump").select(
+        _oid().alias("document_key"), repo_name_from_url(F.col("html_url")).alias("full_name")
+    )
+    per_file = files.join(commit_names, "document_key").select("full_name", "extension")
+    predicted = models.fit_language_model(models.repo_features(repos, per_file))
+    return predicted.select("document_key", "predicted_language", "held_out")

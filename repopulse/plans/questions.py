@@ -119,7 +119,7 @@ SELECT l.question_id, l.intent, c.category, c.type FROM l LEFT JOIN c ON l.inten
 def intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted intent label for every question, from rules backed by a model trained on human labels.
 
-    About 30% of the labelled question ids are held out and never used in training.
+    At least a quarter of the labelled question ids are held out and never used in training.
     """
     from repopulse.operators import models
 

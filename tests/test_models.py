@@ -18,3 +18,31 @@ def test_held_out_accuracy_is_at_least_the_rules(spark, data_root, scale):
     labelled = q.where("meant_intent IS NOT NULL AND transcript IS NOT NULL").count()
     assert held.count() >= 0.2 * labelled
     assert held.where("predicted = meant_intent").count() >= held.where("rule = meant_intent").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_language_model_beats_the_majority_language(spark, data_root, scale):
+    from repopulse.plans import dumps
+
+    data_dir = f"{data_root}/{scale}"
+    pred = dumps.repo_language_model(spark, data_dir)
+    repos = spark.read.parquet(f"{data_dir}/repo_dump.parquet").select(
+        F.col("_id.`$oid`").alias("document_key"), "language", "full_name"
+    )
+    assert pred.count() == repos.count()
+    trained = {r[0] for r in pred.join(repos, "document_key").where("language IS NOT NULL AND NOT held_out").select("language").distinct().collect()}
+    assert {r[0] for r in pred.select("predicted_language").distinct().collect()} <= trained
+    files = dumps.commit_files_flat(spark, data_dir).join(
+        dumps.flat_commits_from_dump(spark, data_dir).select("document_key", "full_name"), "document_key"
+    )
+    per_repo = files.groupBy("full_name").count()
+    majority = (
+        pred.join(repos, "document_key").where("language IS NOT NULL AND NOT held_out")
+        .groupBy("language").count().orderBy(F.desc("count"), "language").first()[0]
+    )
+    held = pred.join(repos, "document_key").join(per_repo, "full_name").where("held_out AND count >= 3")
+    n = held.count()
+    assert n > 0
+    model = held.where("predicted_language = language").count() / n
+    base = held.where(F.col("language") == majority).count() / n
+    assert model >= base + 0.2
