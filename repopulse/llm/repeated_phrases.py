@@ -25,6 +25,8 @@ from repopulse.llm.words import split_words, word_bounds
 PHRASE = 8
 #: Documents that share an automaton, about.
 SHARD_DOCS = 2048
+#: Most ids of copied documents that are sent to every executor, of 8 bytes each.
+BROADCAST_COPIES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
@@ -129,31 +131,45 @@ def _locate(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         yield _first_in_shard(found)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, log_bits: int = 27) -> DataFrame:
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts that equal one with a smaller doc_id.
+
+    All their windows occur earlier, so they need no search. The ids are broadcast as long as
+    they are few; more are joined with a shuffle.
+    """
+    digests = texts.filter("text is not null").select("doc_id", F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first").checkpoint()
+    copies = digests.join(firsts, "digest").filter("doc_id > first").select("doc_id").distinct().checkpoint()
+    return F.broadcast(copies) if copies.count() <= BROADCAST_COPIES else copies
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 20, log_bits: int = 28) -> DataFrame:
     """Remove each word in a window of ``window`` words that also starts earlier.
 
     Earlier means in a smaller doc_id, or before it in the same document. Windows are judged
     on the texts as given. Returns ``doc_id``, ``text`` (the kept words, joined by one blank),
     ``n_words`` and ``n_removed``.
 
-    Two Bloom filters of ``2**log_bits`` bits first set aside phrases that occur once.
+    Whole copies of an earlier document are found by their digests. In the other documents, two
+    Bloom filters of ``2**log_bits`` bits first set aside phrases that occur once.
     Windows are compared by 64-bit hashes.
 
     A null or empty text has no words and comes back empty; one shorter than a window stays.
-    doc_id must not repeat: a row that repeats one counts as the same place in the corpus, so
-    neither removes the other's words. An empty table gives no rows; other columns are not read.
+    Rows that repeat a doc_id are the same place in the corpus, so none removes another's words. An empty table gives no rows; other columns are not read.
     """
-    texts = docs.select("doc_id", "text")
-    shards = texts.count() // SHARD_DOCS + 1
+    every = docs.select("doc_id", "text")
+    copies = _later_copies(every)
+    texts = every.join(copies, "doc_id", "left_anti")
+    shards = every.count() // SHARD_DOCS + 1
 
     def hashes_of(batch: pa.RecordBatch) -> np.ndarray:
         found = [(t := WordText(x.as_py(), window)).hashes[t.phrases] for x in batch.column("text")]
         return np.concatenate([np.empty(0, np.uint64), *found])
 
-    twice = SeenTwice(texts.select("text"), hashes_of, log_bits)
+    twice = SeenTwice(texts, hashes_of, log_bits)
 
-    def suspects(batches: Iterable[pa.RecordBatch], as_phrases: bool) -> Iterator[pa.RecordBatch]:
-        """Passages whose windows have suspected phrases, or these phrases themselves."""
+    def suspects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Passages of which every window has a phrase that may occur twice."""
         suspected = twice.opened()
         for batch in batches:
             ids, firsts, passages = [], [], []
@@ -161,21 +177,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, log_bits: int =
                 text = WordText(text.as_py(), window)
                 hit = np.zeros(len(text.hashes), bool)
                 hit[text.phrases] = suspected(text.hashes[text.phrases])
-                if as_phrases:
-                    spans = [(p, p + PHRASE) for p in np.flatnonzero(hit).tolist()]
-                else:
-                    spans = [(a, b + window - 1) for a, b in _runs(hit[text.phrase_of_window])]
-                ids += [doc_id] * len(spans)
-                firsts += [a for a, _ in spans]
-                passages += [text.cut(a, b) for a, b in spans]
+                for first, end in _runs(hit[text.phrase_of_window]):
+                    ids.append(doc_id)
+                    firsts.append(first)
+                    passages.append(text.cut(first, end + window - 1))
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(firsts, pa.int64()), pa.array(passages, pa.binary())], names=["doc_id", "first_word", "passage"])
 
-    schema = "doc_id long, first_word long, passage binary"
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
-    phrases = texts.mapInArrow(lambda b: suspects(b, True), schema).groupBy("passage", shard).count()
+    def phrases_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards_, phrases = [], []
+            for shard, passage in zip(batch.column("shard").to_pylist(), batch.column("passage")):
+                text = WordText(passage.as_py().decode("utf-8", "surrogatepass"), window)
+                phrases += [text.cut(p, p + PHRASE) for p in text.phrases.tolist()]
+                shards_ += [shard] * len(text.phrases)
+            yield pa.record_batch([pa.array(shards_, pa.int64()), pa.array(phrases, pa.binary())], names=["shard", "passage"])
+
+    found = texts.mapInArrow(suspects, "doc_id long, first_word long, passage binary")
+    passages = found.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), "doc_id", "first_word", "passage").checkpoint()
+    phrases = passages.select("shard", "passage").mapInArrow(phrases_of, "shard long, passage binary").groupBy("passage", "shard").count()
     total = F.sum("count").over(Window.partitionBy("passage"))
-    recurring = phrases.withColumn("total", total).filter("total > 1").select("shard", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("first_word"), "passage")
-    passages = texts.mapInArrow(lambda b: suspects(b, False), schema).select(shard, "doc_id", "first_word", "passage")
+    nothing = F.lit(None).cast("long")
+    recurring = phrases.withColumn("total", total).filter("total > 1").select("shard", nothing.alias("doc_id"), nothing.alias("first_word"), "passage")
     streamed = recurring.union(passages).repartition("shard").sortWithinPartitions("shard", F.col("doc_id").asc_nulls_first())
     windows = streamed.mapInArrow(lambda b: _locate(b, window), "key long, doc_id long, start long, again boolean")
 
@@ -184,12 +206,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, log_bits: int =
     repeats = windows.withColumn("first", first).filter(F.col("again") | (place != F.col("first"))).groupBy("doc_id").agg(F.collect_list(F.col("start").cast("int")).alias("repeats"))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def kept(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    def kept(texts: pa.Array, repeats: pa.Array, copies: pa.Array) -> pa.Array:
         out, counts, removed = [], [], []
-        for text, starts in zip(texts, repeats):
+        for text, starts, copy in zip(texts, repeats, copies.to_pylist()):
             words = split_words(text.as_py())
             counts.append(len(words))
-            if starts.is_valid:
+            if copy and len(words) >= window:
+                words = []
+            elif starts.is_valid:
                 starts = starts.values.to_numpy()
                 edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
                 words = [words[k] for k in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
@@ -197,4 +221,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, log_bits: int =
             out.append(b" ".join(words).decode("utf-8", "surrogatepass"))
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], names=["text", "n_words", "n_removed"])
 
-    return texts.join(repeats.hint("shuffle_hash"), "doc_id", "left").select("doc_id", kept("text", "repeats").alias("kept")).select("doc_id", "kept.*")
+    judged = every.join(copies.withColumn("copy", F.lit(True)), "doc_id", "left").join(repeats.hint("shuffle_hash"), "doc_id", "left")
+    return judged.select("doc_id", kept("text", "repeats", "copy").alias("kept")).select("doc_id", "kept.*")
