@@ -126,9 +126,9 @@ def score_quality(docs: DataFrame, sample: int = 4_000) -> DataFrame:
     def voted(texts: pa.Array) -> pa.Array:
         return pa.array([votes(split_words(t.as_py())) for t in texts], pa.int32())
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def featured(texts: pa.Array) -> pa.Array:
-        return pa.array([features(w) if (w := split_words(t.as_py())) else np.zeros(BUCKETS, np.float32) for t in texts], pa.list_(pa.float32()))
+        return pa.array([(features(w) if (w := split_words(t.as_py())) else np.zeros(BUCKETS, np.float32)).tobytes() for t in texts], pa.binary())
 
     # At most 3 votes to the power of the number of labellers, whatever the number of documents.
     patterns = docs.select(voted("text").alias("votes")).groupBy("votes").count().toPandas().sort_values("votes", ignore_index=True)
@@ -139,7 +139,7 @@ def score_quality(docs: DataFrame, sample: int = 4_000) -> DataFrame:
         share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * sample / counts.sum()
         rows = docs.filter(share).select("doc_id", voted("text").alias("votes"), featured("text").alias("x")).toPandas().sort_values("doc_id", ignore_index=True)
         if len(rows):
-            weights = linear_scorer(np.stack(rows["x"]), pd.Series(good, patterns["votes"]).loc[rows["votes"]].to_numpy())
+            weights = linear_scorer(np.stack([np.frombuffer(x, np.float32) for x in rows["x"]]), pd.Series(good, patterns["votes"]).loc[rows["votes"]].to_numpy())
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
