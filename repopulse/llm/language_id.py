@@ -102,19 +102,19 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_per_language
         for name, count in languages.items():
             chosen |= (F.col("lang") == name) & (place < 1_000_000 * sample_per_language / count)
 
-        @F.arrow_udf("struct<bucket: array<smallint>, times: array<int>>")
+        @F.arrow_udf("struct<bucket: binary, times: binary>")
         def sparse(texts: pa.Array) -> pa.Array:
             rows = [ngram_counts(t.as_py()) for t in texts]
             kept = [np.flatnonzero(r) for r in rows]
             return pa.StructArray.from_arrays(
-                [pa.array([k.astype(np.int16) for k in kept], pa.list_(pa.int16())), pa.array([r[k].astype(np.int32) for r, k in zip(rows, kept)], pa.list_(pa.int32()))],
+                [pa.array([k.astype(np.int16).tobytes() for k in kept], pa.binary()), pa.array([r[k].astype(np.int32).tobytes() for r, k in zip(rows, kept)], pa.binary())],
                 names=["bucket", "times"],
             )
 
         sample = labelled.filter(chosen).select("doc_id", "lang", sparse("text").alias("n")).select("doc_id", "lang", "n.*").toPandas().sort_values("doc_id", ignore_index=True)
         x = np.zeros((len(sample), BUCKETS), np.float32)
         for row, bucket, times in zip(x, sample["bucket"], sample["times"]):
-            row[bucket] = times
+            row[np.frombuffer(bucket, np.int16)] = np.frombuffer(times, np.int32)
         x, y = _weights(x, idf), pd.Index(names).get_indexer(sample["lang"])
         kept = np.arange(len(x)) % 5 == 0
         if len(x) < 50:
