@@ -33,9 +33,15 @@ MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
 
 def _parse_object(text: Column) -> Column:
-    """The text parsed as a JSON object, else null (invalid UTF-8, invalid JSON, non-object)."""
-    v = F.try_parse_json(text)
-    return F.when(F.is_valid_utf8(text) & J.is_object(v), v)
+    """The text parsed as a JSON object, else null (invalid UTF-8, invalid JSON, non-object).
+
+    The parser ignores what follows a value, so the text is parsed as the first of exactly
+    two elements of an array, of which the second marks the end.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    v = F.try_variant_get(pair, "$[0]", "variant")
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "~end~") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & J.is_object(v) & whole, v)
 
 
 def classify(messages: DataFrame, value_col: str = "value") -> DataFrame:
