@@ -85,16 +85,12 @@ def fit_and_predict(
     return scored.select("question_id", predicted.alias("predicted"), "held_out")
 
 
-# Repetitions of one file extension kept as features of one repository.
-EXTENSION_REPEATS = 20
-
-
 def repo_features(repos: DataFrame, files: DataFrame) -> DataFrame:
     """Word tokens of each repository: name and description words plus changed-file extensions.
 
     ``files`` holds ``full_name, extension`` per changed file. Extensions are
-    counted per repository first (one row per repository and extension), so a
-    repository with very many commits adds a bounded number of tokens.
+    counted per repository first (one row per repository and extension) and weigh
+    by the logarithm of their count, so that many commits don't drown the words.
     """
     ext_counts = files.where(F.col("extension").isNotNull()).groupBy("full_name", "extension").agg(
         F.count(F.lit(1)).alias("n")
@@ -102,7 +98,7 @@ def repo_features(repos: DataFrame, files: DataFrame) -> DataFrame:
     ext_tokens = ext_counts.groupBy("full_name").agg(
         F.flatten(
             F.collect_list(
-                F.array_repeat(F.concat(F.lit("ext_"), F.col("extension")), F.least(F.col("n"), F.lit(EXTENSION_REPEATS)).cast("int"))
+                F.array_repeat(F.concat(F.lit("ext_"), F.col("extension")), F.ceil(4 * F.log1p("n")).cast("int"))
             )
         ).alias("ext_tokens"),
         F.sum("n").alias("matched_files"),
@@ -121,7 +117,7 @@ def fit_language_model(docs: DataFrame, features: int = 1 << 16) -> DataFrame:
     """
     known = F.col("language").isNotNull()
     docs = docs.withColumn("held_out", held_out_flag(docs, "document_key", known))
-    tokenised = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\\p{L}\\p{N}]+").transform(docs)
+    tokenised = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+").transform(docs)
     tokenised = tokenised.withColumn(
         "tokens", F.concat(F.col("_words"), F.coalesce(F.col("ext_tokens"), F.array().cast("array<string>")))
     )
