@@ -26,17 +26,17 @@ UNKNOWN = "unknown"
 
 # The question catalogue: intent, leaderboard (category, type) and the question it answers.
 CATALOGUE = [
-    ("1", ALL_TIME, "watchers_count", "What repository has the most watchers?"),
-    ("2", ALL_TIME, "open_issues_count", "What repository has the largest number of open issues?"),
-    ("3", ALL_TIME, "size", "What is the largest repository?"),
-    ("4", ALL_TIME, "language_count", "Which language is most used?"),
-    ("5", ALL_TIME, "total", "What is the most active repository?"),
-    ("6", ALL_TIME, "forks_count", "What is the most forked repository?"),
-    ("7", LATEST, "language_count", "What is the most popular language today?"),
-    ("8", LATEST, "forks_count", "Which repository is most forked today?"),
-    ("9", LATEST, "open_issues_count", "Which repository has the most new issues today?"),
-    ("10", LATEST, "additions", "What repository has the most new additions today?"),
-    ("11", LATEST, "deletions", "What repository has the most new deletions today?"),
+    ("1", ALL_TIME, "watchers_count", "Whose watchers outnumber those of every other repository?"),
+    ("2", ALL_TIME, "open_issues_count", "Where are the most issues still open?"),
+    ("3", ALL_TIME, "size", "Which repository takes up the most space?"),
+    ("4", ALL_TIME, "language_count", "In which language are most repositories written?"),
+    ("5", ALL_TIME, "total", "Which repository has seen the most changed lines?"),
+    ("6", ALL_TIME, "forks_count", "Which repository do people fork most often?"),
+    ("7", LATEST, "language_count", "In which language were most of today's pushed repositories written?"),
+    ("8", LATEST, "forks_count", "Of the repositories pushed today, which has the most forks?"),
+    ("9", LATEST, "open_issues_count", "Of the repositories pushed today, which has the most open issues?"),
+    ("10", LATEST, "additions", "Where were the most lines added today?"),
+    ("11", LATEST, "deletions", "Where were the most lines deleted today?"),
 ]
 
 DAY_WORDS = ("today", "to day")
