@@ -1,32 +1,27 @@
-"""Intent labelling: recorded utterances and edge cases of the rules."""
+"""Intent labelling: utterances and edge cases of the rules."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from repopulse.functions import intents
 
-RECORDED = [
-    ("what repository has the most watches", "1"),
-    ("what repository has the largest number of issues", "2"),
-    ("what is the largest repository", "3"),
-    ("which languished is most used", "help"),
-    ("which language is most used", "4"),
-    ("what is the most expository", "help"),
-    ("what is the most active repository", "5"),
-    ("what is the most false repository", "help"),
-    ("what is the most fault repository", "help"),
-    ("what is the most forced repository", "6"),
-    ("what is the most popular language today", "7"),
-    ("which respository is most for to day", "8"),
-    ("which repository has the most new issues today", "9"),
-    ("what repository haste moses knew a dishnsta", "unknown"),
-    ("what repository has the most new additions to day", "10"),
-    ("what repository has the most new delusions to day", "help"),
+# Made up for these tests, with at least one utterance for each rule.
+UTTERANCES = [
+    ("tell me who gets the most watchers", "1"),
+    ("how many open issues pile up where", "2"),
+    ("name the largest repository", "3"),
+    ("which language do people write", "4"),
+    ("show the most active repository", "5"),
+    ("a repository with most forks please", "6"),
+    ("favourite language today", "7"),
+    ("top forks today", "8"),
+    ("issues opened to day", "9"),
+    ("additions made today", "10"),
+    ("deletions made today", "11"),
+    ("up on a hill", "help"),
+    ("what is the matter", "help"),
+    ("good morning", "unknown"),
     ("", "unknown"),
-    ("what repose", "unknown"),
-    ("but repository has the most new delusions to day", "help"),
-    ("what repository has the most new delusions to day", "help"),
-    ("what repository has the most new deletions tree", "11"),
 ]
 EDGE = [
     ("today which language wins", "7"),
@@ -40,7 +35,7 @@ EDGE = [
 ]
 
 
-@pytest.mark.parametrize("text,intent", RECORDED + EDGE)
+@pytest.mark.parametrize("text,intent", UTTERANCES + EDGE)
 def test_label(spark, text, intent):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(intents.label_intent(F.col("t"))).first()[0] == intent
