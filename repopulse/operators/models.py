@@ -1,33 +1,32 @@
-"""Learned intent labelling: naive Bayes over transcript words, behind the catalogue rules.
-
-The rules are precise when a keyword is heard, and fail mostly by falling
-through to 'help' or 'unknown' when speech-to-text mangles the keyword
-("delusions" for "deletions"). The model keeps the rules' answer whenever a
-catalogue rule fires and, when none does, predicts from word counts with a
-multinomial naive Bayes trained on the human labels. Training and prediction
-are Spark ML stages: tokenising and hashing run inside the scan, and the
-model is a small matrix of per-label word weights.
+"""Models learned from the tables: what a question meant, and a repository's language.
+
+Both count words with a multinomial naive Bayes. Training and prediction are Spark ML
+stages: tokenising and hashing run inside the scan, and a model is a small matrix of
+per-label word weights.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions import intents
 
-FALLBACK_LABELS = ("help", "none")
+SMOOTHING = 0.1
+#: Words that the answer of the catalogue rules counts for in a transcript.
+RULE_WEIGHT = 16
+#: Words that a changed file's extension counts for each time the number of such files doubles.
+EXTENSION_WEIGHT = 8
 
 
-def _bucket(key: str) -> F.Column:
+def _bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(100))
 
 
-def held_out_flag(df: DataFrame, key: str, eligible: F.Column, share: float = 0.25) -> F.Column:
+def held_out_flag(df: DataFrame, key: str, eligible: Column, share: float = 0.25) -> Column:
     """A stable held-out marker: the eligible rows whose key hashes into the first buckets.
 
     The cut is chosen from the row counts of 100 hash buckets (a 100-row
@@ -43,74 +42,64 @@ def held_out_flag(df: DataFrame, key: str, eligible: F.Column, share: float = 0.
     return eligible & (_bucket(key) < cut)
 
 
-def fit_and_predict(
-    questions: DataFrame, features: int = 1 << 14, min_support: int = 5, min_probability: float = 0.8
-) -> DataFrame:
-    """``question_id, predicted, held_out`` for every question id.
+def words_of(text: Column) -> Column:
+    """Lower-case runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
-    ``questions`` holds ``question_id, transcript, meant_intent`` once per id.
-    The model learns from labelled, not held-out rows on which no catalogue
-    rule fired, and overrides the rules only for such rows, only with a label
-    seen at least ``min_support`` times in that training set, and only when
-    its posterior reaches ``min_probability``. Small label sets therefore
-    leave the rules in charge.
-    """
-    q = intents.with_intent(questions).withColumn("rule_label", intents.intent_label(F.col("intent")))
-    q = q.withColumn("text", F.lower(F.coalesce(F.col("transcript"), F.lit(""))))
-    labelled = F.col("meant_intent").isNotNull() & F.col("transcript").isNotNull()
-    q = q.withColumn("held_out", held_out_flag(q, "question_id", labelled))
-    fell_through = F.col("rule_label").isin(*FALLBACK_LABELS)
-    train = q.where(labelled & ~F.col("held_out") & fell_through)
-    if train.isEmpty():
-        return q.select("question_id", F.col("rule_label").alias("predicted"), "held_out")
-    pipeline = Pipeline(
+
+def _predict(train: DataFrame, rows: DataFrame, label: str, features: int) -> DataFrame:
+    """``rows`` with ``predicted``, learned from the ``tokens`` and ``label`` of ``train``."""
+    model = Pipeline(
         stages=[
-            StringIndexer(inputCol="meant_intent", outputCol="label", handleInvalid="keep"),
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=features),
-            NaiveBayes(smoothing=0.5, modelType="multinomial"),
+            StringIndexer(inputCol=label, outputCol="_label"),
+            HashingTF(inputCol="tokens", outputCol="_features", numFeatures=features),
+            NaiveBayes(labelCol="_label", featuresCol="_features", smoothing=SMOOTHING),
         ]
-    )
-    model = pipeline.fit(train)
-    labels = model.stages[0].labels
-    support = train.groupBy(F.col("meant_intent").alias("_learned")).agg(F.count(F.lit(1)).alias("_support"))
-    scored = model.transform(q.withColumn("meant_intent", F.lit(None).cast("string")))
-    learned = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-    scored = scored.withColumn("_learned", learned).withColumn(
-        "_p", F.array_max(vector_to_array(F.col("probability")))
-    )
-    scored = scored.join(F.broadcast(support), "_learned", "left")
-    confident = (F.col("_support") >= min_support) & (F.col("_p") >= min_probability)
-    predicted = F.when(fell_through & confident, F.col("_learned")).otherwise(F.col("rule_label"))
-    return scored.select("question_id", predicted.alias("predicted"), "held_out")
+    ).fit(train.select(label, "tokens"))
+    labels, hashing, bayes = model.stages
+    scored = bayes.transform(hashing.transform(rows))
+    return scored.withColumn("predicted", F.element_at(F.array(*map(F.lit, labels.labels)), F.col("prediction").cast("int") + 1))
+
 
+def fit_and_predict(questions: DataFrame, features: int = 1 << 14) -> DataFrame:
+    """``question_id, predicted, held_out`` for every question id.
 
-# Repetitions of one file extension kept as features of one repository.
-EXTENSION_REPEATS = 20
+    ``questions`` holds ``question_id, transcript, meant_intent`` once per id. The answer
+    of the catalogue rules is a feature beside the transcript's words. One example per
+    label, in which the rules are right, joins the labelled rows that are not held out: the
+    model starts out trusting the rules and learns from people where they mishear
+    ("delusions" for "deletions").
+    """
+    q = intents.with_intent(questions)
+    q = q.withColumn("rule", F.array_repeat(F.concat(F.lit("rule "), intents.intent_label(F.col("intent"))), RULE_WEIGHT))
+    q = q.withColumn("tokens", F.concat("rule", words_of(F.coalesce("transcript", F.lit("")))))
+    labelled = F.col("meant_intent").isNotNull() & F.col("transcript").isNotNull()
+    q = q.withColumn("held_out", held_out_flag(q, "question_id", labelled))
+    answers = F.array(*(F.lit(x) for x in [*(intent for intent, *_ in intents.CATALOGUE), intents.HELP, intents.UNKNOWN]))
+    trusted = q.sparkSession.range(1).select(F.explode(answers).alias("intent"))
+    trusted = trusted.select(intents.intent_label(F.col("intent")).alias("meant_intent"))
+    trusted = trusted.withColumn("tokens", F.array_repeat(F.concat(F.lit("rule "), "meant_intent"), RULE_WEIGHT))
+    train = q.where(labelled & ~F.col("held_out")).select("meant_intent", "tokens").union(trusted)
+    return _predict(train, q, "meant_intent", features).select("question_id", "predicted", "held_out")
 
 
 def repo_features(repos: DataFrame, files: DataFrame) -> DataFrame:
-    """Word tokens of each repository: name and description words plus changed-file extensions.
+    """Tokens of each repository: name and description words plus changed-file extensions.
 
-    ``files`` holds ``full_name, extension`` per changed file. Extensions are
-    counted per repository first (one row per repository and extension), so a
-    repository with very many commits adds a bounded number of tokens.
+    ``files`` holds ``full_name, extension`` per changed file. Extensions are counted per
+    repository first, and weigh by the logarithm of their count, so a repository with
+    very many commits adds few tokens.
     """
-    ext_counts = files.where(F.col("extension").isNotNull()).groupBy("full_name", "extension").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    ext_tokens = ext_counts.groupBy("full_name").agg(
-        F.flatten(
-            F.collect_list(
-                F.array_repeat(F.concat(F.lit("ext_"), F.col("extension")), F.least(F.col("n"), F.lit(EXTENSION_REPEATS)).cast("int"))
-            )
-        ).alias("ext_tokens"),
-        F.sum("n").alias("matched_files"),
+    counts = files.where(F.col("extension").isNotNull()).groupBy("full_name", "extension").count()
+    weight = F.ceil(EXTENSION_WEIGHT * F.log2(F.col("count") + 1)).cast("int")
+    token = F.array_repeat(F.concat(F.lit("ext_"), "extension"), weight)
+    extensions = counts.groupBy("full_name").agg(F.flatten(F.collect_list(token)).alias("_extensions"))
+    base = repos.select(
+        F.col("_id.`$oid`").alias("document_key"), "full_name", "language",
+        F.array_distinct(words_of(F.concat_ws(" ", F.regexp_replace("name", "_", " "), "description"))).alias("_words"),
     )
-    text = F.lower(F.concat_ws(" ", F.regexp_replace(F.coalesce(F.col("name"), F.lit("")), r"[-_.]", " "), F.col("description")))
-    base = repos.select(F.col("_id.`$oid`").alias("document_key"), "full_name", "language", text.alias("text"))
-    joined = base.join(ext_tokens, "full_name", "left")
-    return joined.withColumn("matched_files", F.coalesce(F.col("matched_files"), F.lit(0)))
+    tokens = F.concat("_words", F.coalesce("_extensions", F.array().cast("array<string>")))
+    return base.join(extensions, "full_name", "left").select("document_key", "language", tokens.alias("tokens"))
 
 
 def fit_language_model(docs: DataFrame, features: int = 1 << 16) -> DataFrame:
@@ -121,20 +110,5 @@ def fit_language_model(docs: DataFrame, features: int = 1 << 16) -> DataFrame:
     """
     known = F.col("language").isNotNull()
     docs = docs.withColumn("held_out", held_out_flag(docs, "document_key", known))
-    tokenised = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\\p{L}\\p{N}]+").transform(docs)
-    tokenised = tokenised.withColumn(
-        "tokens", F.concat(F.col("_words"), F.coalesce(F.col("ext_tokens"), F.array().cast("array<string>")))
-    )
-    train = tokenised.where(known & ~F.col("held_out"))
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="language", outputCol="label"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
-            NaiveBayes(smoothing=0.5, modelType="multinomial"),
-        ]
-    )
-    model = pipeline.fit(train)
-    labels = model.stages[0].labels
-    scored = model.stages[2].transform(model.stages[1].transform(tokenised))
-    predicted = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-    return scored.select("document_key", predicted.alias("predicted_language"), "held_out", "matched_files")
+    scored = _predict(docs.where(known & ~F.col("held_out")), docs, "language", features)
+    return scored.select("document_key", F.col("predicted").alias("predicted_language"), "held_out")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repopulse.functions import intents
+from repopulse.operators import models
 from repopulse.plans import questions
 
 
@@ -46,3 +47,15 @@ def test_language_model_beats_the_majority_language(spark, data_root, scale):
     model = held.where("predicted_language = language").count() / n
     base = held.where(F.col("language") == majority).count() / n
     assert model >= base + 0.2
+
+
+def test_description_words_and_all_changed_files_reach_the_features(spark):
+    repos = spark.createDataFrame(
+        [(("r1",), "acme/web_app", "web_app", "Happy Python tools", "Python"), (("r2",), "acme/none", None, None, None)],
+        "_id struct<`$oid`:string>, full_name string, name string, description string, language string",
+    )
+    files = spark.createDataFrame([("acme/web_app", "py")] * 63 + [("acme/web_app", "md"), ("acme/web_app", None)], "full_name string, extension string")
+    tokens = {r["document_key"]: r["tokens"] for r in models.repo_features(repos, files).collect()}
+    assert set(tokens["r1"]) == {"web", "app", "happy", "python", "tools", "ext_py", "ext_md"}
+    assert tokens["r1"].count("ext_py") == 6 * tokens["r1"].count("ext_md")
+    assert tokens["r2"] == []
