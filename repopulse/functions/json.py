@@ -13,7 +13,7 @@ expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -23,6 +23,22 @@ def _path_literal(path: str) -> str:
     return path.replace("'", "\\'")
 
 
+def keep_last_of_repeated_keys(df: DataFrame) -> None:
+    """Have JSON parsed by the session of ``df`` take the last value of a repeated key."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_whole(text: Column) -> Column:
+    """The text parsed as one JSON value, else null (invalid UTF-8, invalid JSON, text after it).
+
+    The parser ignores what follows a value, so the text is parsed as the first of exactly
+    two elements of an array, of which the second marks the end.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "~end~") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def leaf(v: Column, path: str) -> Column:
     """The variant found at ``path``; SQL null when the path is absent."""
     return F.variant_get(v, _path_literal(path), "variant")

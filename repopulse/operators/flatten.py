@@ -22,11 +22,6 @@ LEAF_COLUMNS = ["msg_partition", "msg_offset", "path", "leaf"]
 JSON_TYPE_NAMES = ["array", "boolean", "null", "number", "string"]
 
 
-def parse_value(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-
-
 def is_end_marker(v: Column) -> Column:
     """True when the message is the JSON string "EOF"."""
     return F.coalesce(J.get_string(v, "$") == F.lit(END_MARKER), F.lit(False))
@@ -38,7 +33,8 @@ def until_marker(messages: DataFrame) -> DataFrame:
     The marker offsets form one row per topic partition, a table bounded by the
     partition count, so it is broadcast to the messages.
     """
-    parsed = messages.withColumn("_v", parse_value(F.col("value")))
+    J.keep_last_of_repeated_keys(messages)
+    parsed = messages.withColumn("_v", J.parse_whole(F.col("value").cast("string")))
     markers = (
         parsed.where(is_end_marker(F.col("_v")))
         .groupBy("msg_partition")

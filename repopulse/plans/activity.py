@@ -67,7 +67,7 @@ def approx_distinct_committers(spark: SparkSession, data_dir: str, rsd: float =
     commits costs one small sketch per task rather than a set of addresses.
     """
     dump = read_table(spark, data_dir, "commit_dump")
-    email = F.lower(F.trim(F.col("commit.committer.email")))
+    email = F.lower(F.regexp_replace(F.col("commit.committer.email"), r"(?U)^\s+|\s+$", ""))
     rows = dump.select(repo_name_from_url(F.col("html_url")).alias("full_name"), F.when(email != "", email).alias("e"))
     per_repo = rows.where(F.col("full_name").isNotNull()).groupBy("full_name")
     return per_repo.agg(F.approx_count_distinct("e", rsd).cast("double").alias("approx_committers"))

@@ -33,15 +33,9 @@ MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
 
 def _parse_object(text: Column) -> Column:
-    """The text parsed as a JSON object, else null (invalid UTF-8, invalid JSON, non-object).
-
-    The parser ignores what follows a value, so the text is parsed as the first of exactly
-    two elements of an array, of which the second marks the end.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
-    v = F.try_variant_get(pair, "$[0]", "variant")
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "~end~") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(F.is_valid_utf8(text) & J.is_object(v) & whole, v)
+    """The text parsed as a JSON object, else null (see :func:`repopulse.functions.json.parse_whole`)."""
+    v = J.parse_whole(text)
+    return F.when(J.is_object(v), v)
 
 
 def classify(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -49,7 +43,9 @@ def classify(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     A message is accepted when its value is UTF-8 JSON text of an object with
     key ``payload`` whose value is a JSON object, or a string that parses as one.
+    Of a repeated key the last value counts.
     """
+    J.keep_last_of_repeated_keys(messages)
     text = F.col(value_col).cast("string")
     env = messages.withColumn("_envelope", _parse_object(text))
     env = env.withColumn("_payload", J.leaf(F.col("_envelope"), "$.payload"))
@@ -129,19 +125,13 @@ def repair_envelope(text: Column) -> Column:
 
 # --- Flat projections -------------------------------------------------------------------------
 
-COMMIT_FIELDS = ["commit_date", "html_url", "total", "additions", "deletions", "full_name"]
-REPO_FIELDS = [
-    "id",
-    "full_name",
-    "description",
-    "size",
-    "watchers_count",
-    "forks_count",
-    "open_issues_count",
-    "pushed_at",
-    "updated_at",
-    "language",
-]
+COMMIT_SCHEMA = "commit_date timestamp, html_url string, total bigint, additions bigint, deletions bigint, full_name string"
+REPO_SCHEMA = (
+    "id bigint, full_name string, description string, size bigint, watchers_count bigint, forks_count bigint, "
+    "open_issues_count bigint, pushed_at timestamp, updated_at timestamp, language string"
+)
+COMMIT_FIELDS = [field.split()[0] for field in COMMIT_SCHEMA.split(",")]
+REPO_FIELDS = [field.split()[0] for field in REPO_SCHEMA.split(",")]
 
 
 def commit_columns(event: Column, prefix: str = "$.fullDocument") -> list[Column]:
