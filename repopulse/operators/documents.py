@@ -117,10 +117,12 @@ def sort_key(df: DataFrame, key: str) -> Column:
 def sorted_extract(df: DataFrame, key: str, n: int, ascending: bool = True, tie_key: str = "_id.`$oid`") -> DataFrame:
     """The first ``n`` documents by ``key`` (nulls first when ascending), ties by ``tie_key``.
 
-    Runs as a top-N: each task keeps at most ``n`` rows before the final merge.
-    Adds ``position``, the 1-based place in that order.
+    Runs as a top-N over sort keys and ids alone; each task keeps at most ``n`` of them
+    before the final merge. Whole documents only meet the chosen ids in a join, so
+    ``tie_key`` must be unique. Adds ``position``, the 1-based place in that order.
     """
-    k = sort_key(df, key)
-    order = [k.asc_nulls_first() if ascending else k.desc_nulls_last(), F.col(tie_key).asc()]
-    kept = df.orderBy(*order).limit(n)
-    return kept.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    keys = df.select(sort_key(df, key).alias("_key"), F.col(tie_key).alias("_tie"))
+    order = [F.asc_nulls_first("_key") if ascending else F.desc_nulls_last("_key"), F.asc("_tie")]
+    kept = keys.orderBy(*order).limit(n)
+    places = kept.select("_tie", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"))
+    return df.join(places, F.col(tie_key) == F.col("_tie")).drop("_tie")
