@@ -13,10 +13,13 @@ task, and the same function merges a new batch into an existing table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from repopulse.sources import changes
 
 ORDER_FIELDS = ["_later", "resume_token", "msg_partition", "msg_offset"]
 
@@ -49,6 +52,20 @@ def state_events(decoded: DataFrame, fields: Sequence[Column]) -> DataFrame:
     )
 
 
+def feed_state_events(messages: DataFrame, columns: Callable[[Column], list[Column]]) -> DataFrame:
+    """State events of a feed's messages, with the flat ``columns`` of their documents."""
+    fields = columns(F.col("event"))
+    cols = [F.col(k) for k in changes.MESSAGE_KEY] + changes.header_columns(F.col("event")) + fields
+    decoded = changes.accepted_events(messages, cols)
+    return state_events(decoded, [F.col(c) for c in decoded.columns[-len(fields) :]])
+
+
+def event_schema(fields: str) -> StructType:
+    """The schema of state events with the flat ``fields``."""
+    order = "_later: boolean, resume_token: string, msg_partition: int, msg_offset: bigint"
+    return StructType.fromDDL(f"document_key string, _order struct<{order}>, operation_type string, {fields}")
+
+
 def last_events(events: DataFrame) -> DataFrame:
     """The last event of each document (deletes included), with its order key."""
     value_cols = [c for c in events.columns if c not in ("document_key", "_order")]

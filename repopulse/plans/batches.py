@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.columns import LATEST_DAY, day_category, utc_date
+from repopulse.functions.columns import LATEST_DAY, day_category, json_message, utc_date
 from repopulse.operators import leaderboards as lb
 from repopulse.plans.leaderboards import all_leaderboards
-from repopulse.sources import changes, store
+from repopulse.sources import changes, store, topics
 from repopulse.sources.tables import read_table, run_folder
 
 
+DOCUMENT_SCHEMA = "category string, type string, placements array<struct<placement:int,full_name:string,count:bigint>>"
+
+
 def day_batches(messages: DataFrame) -> DataFrame:
     """Messages with ``batch_id``: the rank of their UTC message day among the feed's days.
 
@@ -65,6 +68,20 @@ def answer_store_save(
     return store.read_answers(spark, path)
 
 
+def answers_topic_publish(
+    spark: SparkSession, data_dir: str, topic: str | None = None, latest_day: str = LATEST_DAY
+) -> DataFrame:
+    """Publish the answer documents of every stand-in micro-batch on one topic, and read them back.
+
+    A document is one keyless JSON message; equal documents of several batches stay apart.
+    """
+    topic = topic or run_folder(spark, "answers_topic")
+    docs = lb.nest(per_batch_leaderboards(spark, data_dir, latest_day), store.STORE_KEYS)
+    topics.write_messages(docs.select(json_message(*lb.BOARD, "placements").alias("value")), topic)
+    document = F.from_json(F.col("value").cast("string"), DOCUMENT_SCHEMA)
+    return topics.read_published(spark, topic).select(document.alias("d")).select("d.*")
+
+
 def winner_history(spark: SparkSession, data_dir: str, latest_day: str = LATEST_DAY) -> DataFrame:
     """For each board: its winner in the newest and the oldest batch, and over the whole archive."""
     per_batch = lb.board_winners(per_batch_leaderboards(spark, data_dir, latest_day), ["batch_id"])

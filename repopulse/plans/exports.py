@@ -14,12 +14,11 @@ def snapshot_change_feed(
 ) -> DataFrame:
     """Every dumped document as an enveloped insert event, appended to a snapshot topic.
 
-    Returns ``document_key, value`` of the messages as read back from the topic.
+    The topic is keyless. Returns each message with its ``document_key``.
     """
     messages = snapshots.encode_snapshot(read_table(spark, data_dir, collection))
-    topic = topic or run_folder(spark, "snapshot_topic")
-    messages.write.mode("append").parquet(topic)
-    return spark.read.parquet(topic)
+    topics.write_messages(messages, topic or run_folder(spark, "snapshot_topic"))
+    return messages.select("document_key", "value")
 
 
 def history_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:

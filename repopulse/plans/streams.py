@@ -32,7 +32,7 @@ def commit_stream_job(
     root = root or run_folder(spark, "commit_job")
     source = topics.read_topic_stream(spark, topic_glob(data_dir, "commit_feed"))
     _run(jobs.start_commit_job(source, root, latest_day))
-    return jobs.read_archive(spark, root, changes.COMMIT_FIELDS)
+    return jobs.read_archive(spark, root, changes.COMMIT_SCHEMA)
 
 
 def repo_stream_job(
@@ -42,7 +42,7 @@ def repo_stream_job(
     root = root or run_folder(spark, "repo_job")
     source = topics.read_topic_stream(spark, topic_glob(data_dir, "repo_feed"))
     _run(jobs.start_repo_job(source, root, latest_day))
-    return jobs.read_archive(spark, root, changes.REPO_FIELDS)
+    return jobs.read_archive(spark, root, changes.REPO_SCHEMA)
 
 
 def running_leaderboards_stream(
@@ -60,15 +60,32 @@ def daily_commit_counts_stream(spark: SparkSession, data_dir: str, root: str | N
     root = root or run_folder(spark, "daily_commit_counts")
     source = topics.read_topic_stream(spark, topic_glob(data_dir, "commit_feed"))
     _run(jobs.start_daily_counts(source, root))
-    return spark.read.parquet(f"{root}/daily_counts").select("day", "commits", "lines")
+    return jobs.latest_daily_counts(spark, root)
 
 
 def repo_current_state_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The repository current-state table kept up to date from the change stream."""
     root = root or run_folder(spark, "repo_state")
     source = topics.read_topic_stream(spark, topic_glob(data_dir, "repo_feed"))
-    _run(jobs.start_repo_state_job(source, root))
-    return jobs.read_state(spark, root, changes.REPO_FIELDS)
+    _run(jobs.start_state_job(source, root))
+    return jobs.read_state(spark, root, changes.REPO_SCHEMA)
+
+
+def history_topics_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream both feeds and publish every archive row as a JSON message on its history topic.
+
+    Returns each message with the name of its topic.
+    """
+    root = root or run_folder(spark, "history_topics")
+    published = []
+    for feed, start, topic in [
+        ("commit_feed", jobs.start_commit_job, "commits.historical"),
+        ("repo_feed", jobs.start_repo_job, "repos.historical"),
+    ]:
+        paths = jobs.JobPaths(f"{root}/{feed}")
+        _run(start(topics.read_topic_stream(spark, topic_glob(data_dir, feed)), paths.root))
+        published.append(topics.read_published(spark, paths.history_topic).select(F.lit(topic).alias("topic"), "value"))
+    return published[0].union(published[1])
 
 
 def question_answering_stream(
@@ -91,7 +108,8 @@ def question_answering_stream(
     source = spark.readStream.schema(schema).parquet(topic_glob(data_dir, "questions"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        newest = store.newest_winners(store.read_answers(spark, answers_path)).withColumn("has_winner", F.lit(True))
+        newest = store.newest_winners(store.read_answers(spark, answers_path)).where("job = 'archive'")
+        newest = newest.withColumn("has_winner", F.lit(True))
         winners = catalogue.join(F.broadcast(newest), ["category", "type"], "left").select(
             "intent", "full_name", "count", F.coalesce("has_winner", F.lit(False)).alias("has_winner")
         )

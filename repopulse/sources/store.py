@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from repopulse.operators import leaderboards as lb
@@ -29,11 +30,15 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     )
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The rows below ``path``, with the columns of ``schema``; none when nothing has been written yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def save_answers(documents: DataFrame, store: str) -> None:
@@ -42,17 +47,23 @@ def save_answers(documents: DataFrame, store: str) -> None:
     write_partitions(documents.select(*cols), store, STORE_KEYS)
 
 
+ANSWER_SCHEMA = (
+    "job string, batch_id bigint, category string, type string, "
+    "placements array<struct<placement:int,full_name:string,count:bigint>>"
+)
+
+
 def read_answers(spark: SparkSession, store: str) -> DataFrame:
     """All stored answer documents with their job and batch id."""
-    df = spark.read.parquet(store)
-    return df.select(F.col("job"), F.col("batch_id").cast("bigint"), *lb.BOARD, "placements")
+    return read_written(spark, store, ANSWER_SCHEMA).select(*STORE_KEYS, *lb.BOARD, "placements")
 
 
 def newest_winners(answers: DataFrame) -> DataFrame:
-    """For each board, the winner in the newest batch that holds it.
+    """For each job and board, the winner in the job's newest batch that holds the board.
 
-    Chosen per board rather than per batch, because a batch may lack a category.
+    Chosen per board rather than per batch, because a batch may lack a category, and per
+    job, because every job numbers its own batches.
     """
     w = lb.winners(answers, STORE_KEYS)
-    best = w.groupBy(*lb.BOARD).agg(F.max_by(F.struct("full_name", "count"), F.col("batch_id")).alias("_w"))
-    return best.select(*lb.BOARD, "_w.full_name", "_w.count")
+    best = w.groupBy("job", *lb.BOARD).agg(F.max_by(F.struct("full_name", "count"), F.col("batch_id")).alias("_w"))
+    return best.select("job", *lb.BOARD, "_w.full_name", "_w.count")

@@ -25,8 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def topic_glob(data_dir: str, name: str) -> str:
-    """A path pattern that a file stream source can follow for a landed topic."""
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    """A path pattern for a file stream source that matches the landed topic alone.
+
+    The source takes a pattern, but not the path of a single file, hence the one-letter class.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -26,11 +26,17 @@ MESSAGE_SCHEMA = StructType(
 )
 
 
+#: What a micro-batch takes at most, so that a first run does not read a whole backlog at once.
+BATCH_LIMITS = {"kafka": {"maxOffsetsPerTrigger": "5000000"}, "parquet": {"maxFilesPerTrigger": "256"}}
+
+
 def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """A topic as a stream from its earliest message.
+    """A topic as a stream from its earliest message, in micro-batches within ``BATCH_LIMITS``.
 
-    With ``fmt="kafka"`` the Kafka columns are renamed to the message layout.
+    ``options`` may set other limits. With ``fmt="kafka"`` the Kafka columns are renamed to
+    the message layout.
     """
+    options = BATCH_LIMITS.get(fmt, {}) | options
     if fmt == "kafka":
         raw = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**options).load()
         return raw.select(
@@ -51,6 +57,23 @@ def write_messages(messages: DataFrame, path: str, fmt: str = "parquet", **optio
         out.write.mode("append").format(fmt).save(path)
 
 
+def publish_batch(messages: DataFrame, batch_id: int, path: str, fmt: str = "parquet", **options) -> None:
+    """Append the keyless messages of one micro-batch to a topic.
+
+    In a folder a retried micro-batch replaces its own messages. A Kafka topic may then
+    hold them twice, as its writer promises delivery at least once.
+    """
+    if fmt == "kafka":
+        write_messages(messages, path, fmt, **options)
+    else:
+        messages.select("value").write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """All messages (``value``) that micro-batches have published to a folder."""
+    return spark.read.schema("value binary").parquet(path).select("value")
+
+
 def history_messages_of(archive: DataFrame, columns: list[str]) -> DataFrame:
     """One JSON message per archive row; null fields left out, instants as ISO-8601 UTC."""
     return archive.select(json_message(*columns).alias("value"))

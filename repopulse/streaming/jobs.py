@@ -1,12 +1,14 @@
 """Structured Streaming jobs over the change feeds.
 
 Each job is one streaming query with its own checkpoint. Every micro-batch is
-decoded once and kept in memory while it feeds three writes, all keyed by the
+decoded once and kept in memory while it feeds these writes, all keyed by the
 micro-batch id and replacing only their own partitions:
 
 * the flat archive (one row per accepted message),
 * the quarantine (rejected messages with their reason and raw value),
-* the answer store (the batch ranked on its own and nested into documents).
+* the answer store (the batch ranked on its own and nested into documents),
+* the history topic (each archive row as a JSON message) and the answers topic
+  (each answer document as one).
 
 A batch that is retried after a failure therefore rewrites exactly what it
 wrote before, and a restart from the checkpoint resumes without duplicates.
@@ -16,16 +18,18 @@ job (:func:`start_running_leaderboards`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from repopulse.functions.columns import LATEST_DAY, day_category, utc_date
+from repopulse.functions.columns import LATEST_DAY, day_category, json_message, utc_date
 from repopulse.operators import leaderboards as lb
 from repopulse.operators import state as st
-from repopulse.sources import changes, store
+from repopulse.sources import changes, store, topics
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,14 @@ class JobPaths:
     def answers(self) -> str:
         return f"{self.root}/answers"
 
+    @property
+    def history_topic(self) -> str:
+        return f"{self.root}/history_topic"
+
+    @property
+    def answers_topic(self) -> str:
+        return f"{self.root}/answers_topic"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -77,6 +89,9 @@ def _process_feed_batch(batch: DataFrame, batch_id: int, job: str, paths: JobPat
         boards = rank(accepted)
         docs = lb.nest(boards).withColumns({"job": F.lit(job), "batch_id": F.lit(batch_id).cast("bigint")})
         store.save_answers(docs, paths.answers)
+        topics.publish_batch(topics.history_messages_of(accepted, fields), batch_id, paths.history_topic)
+        stored = store.read_answers(batch.sparkSession, paths.answers).where((F.col("job") == job) & (F.col("batch_id") == batch_id))
+        topics.publish_batch(stored.select(json_message(*lb.BOARD, "placements").alias("value")), batch_id, paths.answers_topic)
     finally:
         decoded.unpersist()
 
@@ -125,8 +140,9 @@ def start_repo_job(
     return _trigger(w, available_now, interval).start()
 
 
-def read_archive(spark: SparkSession, root: str, fields) -> DataFrame:
-    return spark.read.parquet(JobPaths(root).archive).select(*fields)
+def read_archive(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The archived rows; none when no message has been accepted."""
+    return store.read_written(spark, JobPaths(root).archive, schema)
 
 
 def start_running_leaderboards(
@@ -166,11 +182,21 @@ def start_running_leaderboards(
     return _trigger(w, available_now, interval).start()
 
 
+def _newest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that the newest micro-batch wrote."""
+    rows = store.read_written(spark, path, f"{schema}, batch_id bigint")
+    newest = rows.agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(F.broadcast(newest), "batch_id").drop("batch_id")
+
+
 def latest_boards(spark: SparkSession, root: str) -> DataFrame:
     """The boards published by the newest micro-batch of the running job."""
-    boards = spark.read.parquet(f"{root}/boards")
-    newest = boards.agg(F.max("batch_id").alias("batch_id"))
-    return boards.join(newest, "batch_id").select(*lb.BOARD_COLUMNS)
+    return _newest_batch(spark, f"{root}/boards", "category string, type string, placement int, full_name string, count bigint")
+
+
+def latest_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts per commit day after the newest micro-batch."""
+    return _newest_batch(spark, f"{root}/daily_counts", "day date, commits bigint, lines bigint")
 
 
 def start_daily_counts(
@@ -188,7 +214,7 @@ def start_daily_counts(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/daily_counts")
+        store.write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{root}/daily_counts", ["batch_id"])
 
     w = (
         counts.writeStream.queryName("daily_commit_counts")
@@ -202,61 +228,53 @@ def start_daily_counts(
 # --- Current state kept up to date from a stream ----------------------------------------------
 
 
-def merge_into_state(
-    spark: SparkSession, events: DataFrame, table: str, staging: str, buckets: int
-) -> None:
-    """Merge state events into a bucketed current-state table.
+def merge_into_state(events: DataFrame, batch_id: int, root: str, compact_every: int = 32) -> None:
+    """Upsert one micro-batch of state events into the current-state table below ``root``.
+
+    The table is a log of changes, the last event of each document per micro-batch (deletes
+    as tombstones), beside a base that holds the last event of every document up to some
+    micro-batch. A micro-batch writes its own changes only; every ``compact_every``-th
+    one also writes a new base. A base counts once it is listed in ``bases``, which happens
+    after it is complete, and nothing that a reader may use is ever rewritten by another
+    micro-batch. So a run that stops anywhere can be repeated, and readers never see a gap.
+    Events are merged by their own order, whatever order the batches bring them in.
 
-    The table keeps the last event of every document (deletes as tombstones)
-    with its order key, partitioned by a hash bucket of the document key. Only
-    the buckets a batch touches are read, merged and rewritten, so the cost of
-    a batch follows its size, not the size of the table. Merging keeps the
-    later event by order key, so replaying a batch changes nothing and an
-    older event arriving late never overwrites a newer state.
+    Older bases and the changes they cover are kept; a retention job may delete them.
     """
-    ev = events.withColumn("bucket", F.pmod(F.xxhash64("document_key"), F.lit(buckets)).cast("int")).persist()
-    try:
-        touched = [r[0] for r in ev.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged_in = ev
-        current = store.read_if_exists(spark, table)
-        if current is not None:
-            merged_in = current.where(F.col("bucket").isin(touched)).unionByName(ev)
-        merged = st.last_events(merged_in)
-        merged.write.mode("overwrite").parquet(staging)
-        store.write_partitions(spark.read.parquet(staging), table, ["bucket"])
-    finally:
-        ev.unpersist()
+    st.last_events(events).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        spark = events.sparkSession
+        last_state(spark, root, events.schema).write.mode("overwrite").parquet(f"{root}/base/upto={batch_id}")
+        spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{root}/bases/upto={batch_id}")
+
+
+def last_state(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The last event of every document in a current-state table, deletes included."""
+    upto = store.read_written(spark, f"{root}/bases", "id bigint").agg(F.max("id")).first()[0]
+    newer = store.read_written(spark, f"{root}/changes", StructType([*schema, StructField("batch_id", LongType())]))
+    if upto is None:
+        return st.last_events(newer.drop("batch_id"))
+    base = spark.read.schema(schema).parquet(f"{root}/base/upto={upto}")
+    return st.last_events(newer.where(F.col("batch_id") > upto).drop("batch_id").unionByName(base))
 
 
-def start_repo_state_job(
+def start_state_job(
     messages: DataFrame,
     root: str,
-    buckets: int = 64,
+    columns: Callable[[Column], list[Column]] = changes.repo_columns,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the repository current-state table up to date with upserts and deletes."""
-    spark = messages.sparkSession
-    table = f"{root}/state"
+    """Keep a current-state table up to date with the upserts and deletes of a feed."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        cols = [F.col(k) for k in changes.MESSAGE_KEY] + changes.header_columns(F.col("event"))
-        cols += changes.repo_columns(F.col("event"))
-        decoded = changes.accepted_events(batch, cols)
-        events = st.state_events(decoded, [F.col(f) for f in changes.REPO_FIELDS])
-        merge_into_state(spark, events, table, f"{root}/staging/batch_id={batch_id}", buckets)
+        merge_into_state(st.feed_state_events(batch, columns), batch_id, root)
 
-    w = (
-        messages.writeStream.queryName("repo_state")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(each)
-    )
+    w = messages.writeStream.queryName("current_state").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(each)
     return _trigger(w, available_now, interval).start()
 
 
-def read_state(spark: SparkSession, root: str, fields) -> DataFrame:
-    """Live documents of a current-state table."""
-    last = spark.read.parquet(f"{root}/state").drop("bucket")
-    return st.live_state(last).select("document_key", *fields, "last_operation")
+def read_state(spark: SparkSession, root: str, fields: str) -> DataFrame:
+    """Live documents of a current-state table with the flat ``fields``, given as a schema."""
+    live = st.live_state(last_state(spark, root, st.event_schema(fields)))
+    return live.select("document_key", *StructType.fromDDL(fields).names, "last_operation")

@@ -1,11 +1,16 @@
 """Streaming jobs: one run equals the batch result, restarts add nothing, retries replace."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from repopulse.operators import leaderboards as lb
+from repopulse.operators import state as state_op
 from repopulse.plans import leaderboards, state, streams
-from repopulse.sources import changes, store
+from repopulse.sources import changes, store, topics
+from repopulse.streaming import jobs
 
 
 def test_commit_job_archive_equals_batch_rows_and_restart_adds_nothing(spark, sf001, scratch):
@@ -23,6 +28,87 @@ def test_repo_state_stream_equals_batch_state(spark, sf001, scratch):
     assert streamed == spark_rows(state.repo_current_state(spark, sf001))
 
 
+def _event(key, token, name, operation="replace"):
+    """A made-up change event of an invented repository."""
+    return {
+        "_id": {"_data": token}, "operationType": operation, "documentKey": {"_id": {"$oid": key}},
+        "fullDocument": None if operation == "delete" else {"id": 1, "full_name": name},
+    }
+
+
+def _feed(spark, events):
+    rows = [(0, i, bytearray(json.dumps({"payload": e}).encode())) for i, e in enumerate(events)]
+    return spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, value binary").withColumn("msg_time", F.current_timestamp())
+
+
+def test_state_survives_a_stopped_merge_and_late_events(spark, scratch, monkeypatch):
+    batches = [
+        [_event("a", "3", "new/a"), _event("b", "1", "x/b"), _event("c", "1", "x/c")],
+        [_event("a", "2", "old/a"), _event("b", "2", None, "delete"), _event("d", "1", "x/d")],
+        [_event("d", "2", "y/d"), _event("b", "1", "x/b")],
+    ]
+
+    def merge(k):
+        jobs.merge_into_state(state_op.feed_state_events(_feed(spark, batches[k]), changes.repo_columns), k, scratch, compact_every=2)
+
+    def names():
+        return {r["document_key"]: r["full_name"] for r in jobs.read_state(spark, scratch, changes.REPO_SCHEMA).collect()}
+
+    merge(0)
+    assert names() == {"a": "new/a", "b": "x/b", "c": "x/c"}
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "last_state", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge(1)
+    assert names() == {"a": "new/a", "c": "x/c", "d": "x/d"}
+    merge(1)
+    merge(2)
+    merge(2)
+    assert names() == {"a": "new/a", "c": "x/c", "d": "y/d"}
+
+
+def test_a_feed_of_rejects_gives_an_empty_archive_and_neighbours_are_not_read(spark, scratch):
+    bad = _feed(spark, [_event("a", "1", "x/a")]).withColumn("value", F.lit(b"{broken"))
+    bad.write.parquet(f"{scratch}/in/repo_feed.parquet")
+    _feed(spark, [_event("a", "1", "x/a")]).write.parquet(f"{scratch}/in/repo_feed_backup.parquet")
+    archive = streams.repo_stream_job(spark, f"{scratch}/in", root=f"{scratch}/out")
+    assert archive.columns == changes.REPO_FIELDS and archive.count() == 0
+    assert spark.read.parquet(f"{scratch}/out/rejects").count() == 1
+
+
+def test_history_topics_hold_the_archives_and_a_restart_adds_nothing(spark, sf001, scratch):
+    for _ in range(2):
+        messages = streams.history_topics_stream(spark, sf001, root=scratch)
+        for topic, schema, rows in [
+            ("commits.historical", changes.COMMIT_SCHEMA, leaderboards.commit_rows(spark, sf001).select(*changes.COMMIT_FIELDS)),
+            ("repos.historical", changes.REPO_SCHEMA, leaderboards.repo_rows(spark, sf001).select(*changes.REPO_FIELDS)),
+        ]:
+            back = messages.where(F.col("topic") == topic).select(F.from_json(F.col("value").cast("string"), schema).alias("r"))
+            assert spark_rows(back.select("r.*")) == spark_rows(rows)
+    paths = jobs.JobPaths(f"{scratch}/repo_feed")
+    stored = store.read_answers(spark, paths.answers).count()
+    assert topics.read_published(spark, paths.answers_topic).count() == stored > 0
+
+
+def test_answers_topic_holds_every_stored_document(spark, sf0001, scratch):
+    from repopulse.plans import batches
+
+    published = batches.answers_topic_publish(spark, sf0001, topic=f"{scratch}/topic")
+    stored = batches.answer_store_save(spark, sf0001, path=f"{scratch}/store").drop("job", "batch_id")
+    assert spark_rows(published) == spark_rows(stored)
+
+
+def test_daily_counts_equal_a_plain_count(spark, sf001, scratch):
+    rows = leaderboards.commit_rows(spark, sf001).where("commit_date IS NOT NULL").select("commit_date", "total").collect()
+    expected = {}
+    for r in rows:
+        day = r["commit_date"].date()
+        commits, lines = expected.get(day, (0, 0))
+        expected[day] = (commits + 1, lines + (r["total"] or 0))
+    got = {r["day"]: (r["commits"], r["lines"] or 0) for r in streams.daily_commit_counts_stream(spark, sf001, root=scratch).collect()}
+    assert got == expected
+
+
 def test_running_totals_equal_whole_feed_boards(spark, sf001, scratch):
     running = spark_rows(streams.running_leaderboards_stream(spark, sf001, root=scratch))
     assert running == spark_rows(leaderboards.commit_leaderboards(spark, sf001))
