@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 SUPPORT = 0.8
 #: Share of the text around it that a part must hold to be looked into.
 MOST_TEXT = 0.5
+#: Most characters of host names and paths that are sent to every executor.
+BROADCAST_CHARS = 20_000_000
+#: Tasks that share a host's pages when there are more.
+HOST_PARTS = 64
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"""
@@ -149,6 +153,22 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return valid.groupBy("host").agg(F.collect_list("tokens").alias("template")).select("host", innermost("template").alias("main"))
 
 
+def _with_templates(hosted: DataFrame) -> DataFrame:
+    """Pages with ``main`` of their host's template.
+
+    Templates of up to ``BROADCAST_CHARS`` go to every executor, so pages stay where they
+    are read. More of them are joined by host and a part of it, so that no task gets all
+    pages of a large host.
+    """
+    templates = host_templates(hosted).checkpoint()
+    chars = templates.agg(F.sum(F.length("host") + F.length("main"))).first()[0] or 0
+    if chars <= BROADCAST_CHARS:
+        return hosted.join(F.broadcast(templates), "host", "left")
+    parts = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
+    return hosted.withColumn("part", part).join(parts, ["host", "part"], "left")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text``, the article of each page.
 
@@ -173,4 +193,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts.append("\n\n".join(inside or [whole for _, whole in found]))
         return pa.array(texts, pa.string())
 
-    return hosted.join(host_templates(hosted), "host", "left").select("page_id", "url", article("html", "main").alias("text"))
+    return _with_templates(hosted).select("page_id", "url", article("html", "main").alias("text"))

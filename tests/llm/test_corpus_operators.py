@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from repopulse.llm import page_templates
 from repopulse.llm.fair_mixing import fair_mix, mixed_documents
 from repopulse.llm.fingerprints import near_duplicates
 from repopulse.llm.language_id import identify_languages
@@ -114,7 +115,9 @@ def test_exact_search_finds_the_nearest(spark):
             assert [(-r.score, r.vec_id) for r in got if r.query_id == q] == want
 
 
-def test_articles_lose_what_surrounds_them(spark):
+@pytest.mark.parametrize("broadcast_chars", [page_templates.BROADCAST_CHARS, 0])
+def test_articles_lose_what_surrounds_them(spark, monkeypatch, broadcast_chars):
+    monkeypatch.setattr(page_templates, "BROADCAST_CHARS", broadcast_chars)
     page = '<html><nav>Menu</nav><div class="ad">Buy</div><article><h1>T &amp; x</h1><p>One<br>two <b>%s</b><p>three</article><div id="comments">No</div><footer>End</footer>'
     rows = [(k, f"http://h.example/{k}", page % ("word " * (k + 9))) for k in range(5)] + [(9, None, None)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
