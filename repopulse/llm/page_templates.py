@@ -133,7 +133,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     has pages, so each is summed up in 64 bits, with exclusive-or over its pages.
     """
     schema = "host string, path string, vector long, pages long, times long, chars long"
-    tokens = pages.mapInArrow(_profile, schema).groupBy("host", "path").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in ("pages", "times", "chars")))
+    tokens = pages.mapInArrow(_profile, schema).groupBy("host", "path").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in ("pages", "times", "chars"))).checkpoint()
     classes = tokens.groupBy("host", "vector", "pages").agg(F.max("times").alias("times"), F.collect_list(F.struct("path", "chars")).alias("tokens"))
     totals = tokens.filter("path = ''").select(F.col("host").alias("of_host"), F.col("pages").alias("all_pages"))
     # A class that covers most pages and occurs about once in each: at most a page's worth of tokens a host.
