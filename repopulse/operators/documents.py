@@ -29,6 +29,16 @@ COMMIT_LINK_PATHS = (
     + [f"committer.{f}" for f in ACCOUNT_LINKS]
 )
 
+# The 64 link fields removed from dumped repository documents.
+REPO_LINKS = (
+    "html_url url forks_url keys_url collaborators_url teams_url hooks_url issue_events_url events_url assignees_url "
+    "branches_url tags_url blobs_url git_tags_url git_refs_url trees_url statuses_url languages_url stargazers_url "
+    "contributors_url subscribers_url subscription_url commits_url git_commits_url comments_url issue_comment_url "
+    "contents_url compare_url merges_url archive_url downloads_url issues_url pulls_url milestones_url "
+    "notifications_url labels_url git_url ssh_url clone_url svn_url"
+).split()
+REPO_LINK_PATHS = REPO_LINKS + [f"{account}.{f}" for account in ("owner", "organization") for f in ACCOUNT_LINKS]
+
 
 def _struct_field(schema: StructType, name: str):
     for f in schema.fields:

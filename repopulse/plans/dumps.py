@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.columns import LATEST_DAY, day_category, file_extension, repo_name_from_url, utc_date
@@ -212,6 +212,57 @@ def commit_dump_trim(spark: SparkSession, data_dir: str, target: str | None = No
     return spark.read.parquet(target)
 
 
+def repo_dump_trim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Remove the 64 link fields from every dumped repository and write the trimmed collection.
+
+    Returns the written table as read back.
+    """
+    target = target or run_folder(spark, "repo_dump_trim")
+    documents.drop_paths(read_table(spark, data_dir, "repo_dump"), documents.REPO_LINK_PATHS).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def committer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committers still active in the months after their first commit, by month of that commit."""
+    dump = read_table(spark, data_dir, "commit_dump")
+    month = F.trunc(utc_date(F.col("commit.committer.date")), "month")
+    active = dump.select(F.col("committer.login").alias("login"), month.alias("month")).dropna().distinct()
+    first = active.groupBy("login").agg(F.min("month").alias("cohort"))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    seen = active.join(first, "login").groupBy("cohort", later).agg(F.count("*").alias("committers"))
+    # Every committer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("committers"))).over(Window.partitionBy("cohort"))
+    return seen.select("cohort", "months_later", "committers", size.alias("cohort_size"))
+
+
+def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest authors who together made more than half of a repository's commits.
+
+    Authors are first counted by their number of commits, so that a repository with very many
+    of them gives the running total few rows to sort.
+    """
+    dump = read_table(spark, data_dir, "commit_dump")
+    rows = dump.select(repo_name_from_url(F.col("html_url")).alias("full_name"), F.col("author.login").alias("login")).dropna()
+    authors = rows.groupBy("full_name", "login").agg(F.count("*").alias("n"))
+    levels = authors.groupBy("full_name", "n").agg(F.count("*").alias("authors"))
+    repo = Window.partitionBy("full_name")
+    before = repo.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = levels.select(
+        "full_name", "n", "authors",
+        F.sum(F.col("n") * F.col("authors")).over(repo).alias("commits"),
+        F.coalesce(F.sum(F.col("n") * F.col("authors")).over(before), F.lit(0)).alias("commits_before"),
+        F.coalesce(F.sum("authors").over(before), F.lit(0)).alias("authors_before"),
+    )
+    # Authors of this level who, after those before, bring the total past half.
+    needed = F.expr("(commits div 2 - commits_before) div n + 1")
+    crossing = (F.col("commits_before") * 2 <= F.col("commits")) & (needed <= F.col("authors"))
+    return placed.groupBy("full_name").agg(
+        F.first("commits").alias("commits"),
+        F.sum("authors").alias("authors"),
+        F.min(F.when(crossing, F.col("authors_before") + needed)).alias("bus_factor"),
+    )
+
+
 def _extract(spark, dump: DataFrame, key: str, n: int, ascending: bool, target: str | None, job: str) -> DataFrame:
     kept = documents.sorted_extract(dump, key, n, ascending)
     target = target or run_folder(spark, job)
@@ -307,6 +358,30 @@ SELECT language, CAST(date_trunc('month', timezone('UTC', pushed_at)) AS DATE) A
 FROM repo_dump WHERE pushed_at IS NOT NULL GROUP BY 1, 2
 """
 
+COMMITTER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT committer.login AS login,
+                  CAST(date_trunc('month', timezone('UTC', "commit".committer.date)) AS DATE) AS month
+           FROM commit_dump WHERE committer.login IS NOT NULL AND "commit".committer.date IS NOT NULL),
+f AS (SELECT login, min(month) AS cohort FROM a GROUP BY login),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS committers,
+       any_value(cohort_size) AS cohort_size
+FROM a JOIN f USING (login) JOIN s USING (cohort) GROUP BY 1, 2
+"""
+
+REPO_BUS_FACTOR_SQL = """
+WITH c AS (SELECT NULLIF(regexp_extract(html_url, '^.*?://[^/]*/(.*)/commit/', 1), '') AS full_name,
+                  author.login AS login FROM commit_dump),
+a AS (SELECT full_name, login, count(*) AS n FROM c
+      WHERE full_name IS NOT NULL AND login IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(n) OVER (PARTITION BY full_name) AS commits,
+             sum(n) OVER w AS upto, row_number() OVER w AS place
+      FROM a WINDOW w AS (PARTITION BY full_name ORDER BY n DESC, login ROWS UNBOUNDED PRECEDING))
+SELECT full_name, CAST(any_value(commits) AS BIGINT) AS commits, count(*) AS authors,
+       min(CASE WHEN 2 * upto > commits THEN place END) AS bus_factor
+FROM r GROUP BY full_name
+"""
+
 COMMIT_FILES_FLAT_SQL = """
 WITH e AS (SELECT _id['$oid'] AS document_key, sha, unnest(files) AS f, generate_subscripts(files, 1) AS i
            FROM commit_dump)

@@ -88,6 +88,14 @@ def history_topics_stream(spark: SparkSession, data_dir: str, root: str | None =
     return published[0].union(published[1])
 
 
+def voice_segments_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The utterance segments of every voice session, kept up to date from a stream of frames."""
+    root = root or run_folder(spark, "voice_segments")
+    schema = read_table(spark, data_dir, "voice_frames").schema
+    _run(jobs.start_segment_job(spark.readStream.schema(schema).parquet(topic_glob(data_dir, "voice_frames")), root))
+    return jobs.read_segments(spark, root)
+
+
 def question_answering_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, latest_day: str = LATEST_DAY
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A collection dumped as one JSON document per line; a broken line is an error, not a lost row."""
+    return spark.read.schema(schema).option("timeZone", "UTC").option("mode", "FAILFAST").json(path)
+
+
 def topic_glob(data_dir: str, name: str) -> str:
     """A path pattern for a file stream source that matches the landed topic alone.
 

@@ -28,6 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from repopulse.functions.columns import LATEST_DAY, day_category, json_message, utc_date
 from repopulse.operators import leaderboards as lb
+from repopulse.operators import segments
 from repopulse.operators import state as st
 from repopulse.sources import changes, store, topics
 
@@ -278,3 +279,43 @@ def read_state(spark: SparkSession, root: str, fields: str) -> DataFrame:
     """Live documents of a current-state table with the flat ``fields``, given as a schema."""
     live = st.live_state(last_state(spark, root, st.event_schema(fields)))
     return live.select("document_key", *StructType.fromDDL(fields).names, "last_operation")
+
+
+# --- Activity segments kept up to date from a stream ------------------------------------------
+
+FRAME_SCHEMA = "session_id bigint, seq bigint, active boolean"
+
+
+def start_segment_job(
+    frames: DataFrame,
+    root: str,
+    window: int = segments.WINDOW,
+    ratio: float = segments.RATIO,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep the activity segments of every session up to date while its frames arrive in any order.
+
+    Each micro-batch logs its frames and then segments the sessions that it touches anew, from
+    all their frames so far. A late frame may change earlier segments, so a session's newest
+    segments replace its older ones as a whole.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.select("session_id", F.col("seq").cast("bigint").alias("seq"), "active").write.mode("overwrite").parquet(f"{root}/frames/batch_id={batch_id}")
+        log = store.read_written(spark, f"{root}/frames", f"{FRAME_SCHEMA}, batch_id bigint").where(F.col("batch_id") <= batch_id)
+        touched = log.where(F.col("batch_id") == batch_id).select("session_id").distinct()
+        found = segments.segment_activity(log.join(touched, "session_id", "left_semi"), window=window, ratio=ratio)
+        # A session without segments keeps a row, which hides those it had before.
+        touched.join(found, "session_id", "left").write.mode("overwrite").parquet(f"{root}/segments/batch_id={batch_id}")
+
+    w = frames.writeStream.queryName("segments").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(each)
+    return _trigger(w, available_now, interval).start()
+
+
+def read_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The segments of every session after the newest micro-batch that touched it."""
+    rows = store.read_written(spark, f"{root}/segments", segments.SEGMENT_SCHEMA + ", batch_id long")
+    newest = rows.groupBy("session_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["session_id", "batch_id"]).where("segment_no IS NOT NULL").drop("batch_id")

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from repopulse.functions.columns import day_category, repo_name_from_url
+from repopulse.operators import flatten
+from repopulse.plans import state
 from repopulse.sources import changes
 
 # A made-up commit event for an invented repository and person.
@@ -134,3 +136,28 @@ def test_reasons_match_a_plain_json_parser(spark, data_root):
                 for r in changes.classify(spark.read.parquet(path)).select(*changes.MESSAGE_KEY, "reason").collect()
             }
             assert got == expected
+
+
+def test_last_of_repeated_keys_wins_and_text_after_an_object_is_rejected(spark):
+    whole = '{"payload": null, "payload": {"operationType": "insert", "operationType": "delete"}}'
+    msgs = _messages(spark, [whole, whole + " trailing", '{"payload": "{} trailing"}'])
+    assert [r["operation_type"] for r in changes.decode(msgs).collect()] == ["delete"]
+    assert [r["reason"] for r in changes.rejects(msgs).orderBy("msg_offset").collect()] == ["invalid_json", "bad_payload"]
+
+
+def test_loose_objects_flatten_to_leaf_paths_until_the_marker(spark):
+    values = ['{"a": {"b": 1, "b": 2}, "c": [1], "d": {}}', '{"a": 1} trailing', "[1]", '"EOF"', '{"late": 1}']
+    leaves = flatten.flatten_objects(flatten.until_marker(_messages(spark, values)))
+    assert {(r["msg_offset"], r["path"], r["j"]) for r in leaves.withColumn("j", F.to_json("leaf")).collect()} == {(0, "a.b", "2"), (0, "c", "[1]")}
+
+
+def test_versions_count_each_change_once(spark, scratch):
+    def event(token, operation, name=None):
+        document = None if operation == "delete" else {"full_name": name}
+        source = {"copyingData": True} if token is None else {"_data": token}
+        return json.dumps({"payload": {"_id": source, "operationType": operation, "documentKey": {"_id": {"$oid": "k"}}, "fullDocument": document}})
+
+    sent = [event("2", "replace", "x/b"), event(None, "insert", "x/a"), event("3", "delete"), event("2", "replace", "x/b"), event("4", "insert", "x/c")]
+    _messages(spark, sent).write.parquet(f"{scratch}/repo_feed.parquet")
+    got = [tuple(r) for r in state.repo_version_history(spark, scratch).orderBy("version").select("version", "operation_type", "resume_token", "full_name", "is_current").collect()]
+    assert got == [(1, "insert", None, "x/a", False), (2, "replace", "2", "x/b", False), (3, "delete", "3", None, False), (4, "insert", "4", "x/c", True)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repopulse.operators import graph
 from repopulse.plans import dumps, exports, graphs
-from repopulse.sources import changes, snapshots
+from repopulse.sources import changes, snapshots, tables
 
 
 def _generations(rows):
@@ -65,6 +65,7 @@ def test_fork_walk_stops_at_missing_ids_and_cycles(spark):
         ("o3", 5, "x/five", core(6, "x/six"), None),
         ("o4", 6, "x/six", core(5, "x/five"), None),
         ("o5", 7, "x/seven", core(99, "gone/ninety-nine"), core(99, "gone/ninety-nine")),
+        ("o6", 8, "x/eight", core(8, "x/eight"), None),
     ]
     df = spark.createDataFrame(
         rows,
@@ -77,6 +78,7 @@ def test_fork_walk_stops_at_missing_ids_and_cycles(spark):
         "o3": (1, 6, "x/six"),
         "o4": (1, 5, "x/five"),
         "o5": (1, 99, "gone/ninety-nine"),
+        "o6": (0, 8, "x/eight"),
     }
 
 
@@ -105,3 +107,18 @@ def test_trim_removes_the_link_fields(spark, sf001, scratch):
     out = dumps.commit_dump_trim(spark, sf001, target=scratch + "/trim")
     assert out.schema["author"].dataType.simpleString() == "struct<login:string,id:bigint,gravatar_id:string,type:string>"
     assert "html_url" not in out.columns and out.count() == spark.read.parquet(f"{sf001}/commit_dump.parquet").count()
+
+
+def test_repository_trim_removes_links_and_nothing_else(spark, sf001, scratch):
+    before = spark.read.parquet(f"{sf001}/repo_dump.parquet")
+    after = dumps.repo_dump_trim(spark, sf001, target=scratch + "/trim")
+    assert after.count() == before.count()
+    assert set(after.columns) == {c for c in before.columns if not c.endswith("_url") and c != "url"} | ({"mirror_url"} & set(before.columns))
+    assert not [f for f in after.schema["owner"].dataType.names if f.endswith("url")]
+
+
+def test_dump_read_from_json_lines_is_unchanged(spark, sf0001, scratch):
+    dump = spark.read.parquet(f"{sf0001}/repo_dump.parquet")
+    dump.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch}/dump")
+    back = tables.read_json_lines(spark, f"{scratch}/dump", dump.schema)
+    assert back.exceptAll(dump).count() == 0 and dump.exceptAll(back).count() == 0

@@ -1,6 +1,10 @@
 """Activity segmentation by the hysteresis rule."""
 
+from pyspark.sql import functions as F
+
+from helpers import spark_rows
 from repopulse.operators.segments import segment_activity
+from repopulse.streaming import jobs
 
 
 def test_worked_example(spark):
@@ -18,3 +22,12 @@ def test_gaps_and_order_do_not_matter(spark):
     frames = spark.createDataFrame(list(reversed(rows)), "session_id long, seq long, active boolean")
     got = [tuple(r) for r in segment_activity(frames).collect()]
     assert got == [(7, 1, 0, 240, 25, True)]
+
+
+def test_stream_of_late_frames_gives_the_batch_segments(spark, sf0001, scratch):
+    frames = spark.read.parquet(f"{sf0001}/voice_frames.parquet")
+    for part in (1, 0, 2):
+        frames.where(F.pmod(F.xxhash64("session_id", "seq"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = spark.readStream.schema(frames.schema).parquet(f"{scratch}/in")
+        jobs.start_segment_job(source, f"{scratch}/out").awaitTermination()
+    assert spark_rows(jobs.read_segments(spark, f"{scratch}/out")) == spark_rows(segment_activity(frames))
