@@ -65,3 +65,9 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 def json_message(*cols: str) -> Column:
     """UTF-8 JSON object of the given columns in order; null fields are left out."""
     return F.encode(F.to_json(F.struct(*cols), JSON_OPTIONS), "UTF-8")
+
+
+def email_address(email: Column) -> Column:
+    """An address without outer white space and in lower case; null when nothing is left."""
+    bare = F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+    return F.when(bare != "", bare)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions import intents
-from repopulse.functions.columns import LATEST_DAY, repo_name_from_url
+from repopulse.functions.columns import LATEST_DAY, email_address, repo_name_from_url
 from repopulse.operators import flatten, segments
 from repopulse.plans.dumps import flat_commits_from_dump
 from repopulse.plans.leaderboards import commit_rows
@@ -60,17 +60,17 @@ def loose_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.infer_flat_schema(_leaves(spark, data_dir))
 
 
-def approx_distinct_committers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct committer e-mail addresses per repository (HyperLogLog++).
+def approx_distinct_committers(spark: SparkSession, data_dir: str, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct committer e-mail addresses per repository (HyperLogLog).
 
-    Sketches are built per task and merged, so a repository with very many
-    commits costs one small sketch per task rather than a set of addresses.
+    Sketches start small and grow with the addresses they have seen, so the many repositories
+    with few committers cost little, and one with very many costs a small sketch per task.
     """
     dump = read_table(spark, data_dir, "commit_dump")
-    email = F.lower(F.regexp_replace(F.col("commit.committer.email"), r"(?U)^\s+|\s+$", ""))
-    rows = dump.select(repo_name_from_url(F.col("html_url")).alias("full_name"), F.when(email != "", email).alias("e"))
+    rows = dump.select(repo_name_from_url(F.col("html_url")).alias("full_name"), email_address(F.col("commit.committer.email")).alias("e"))
     per_repo = rows.where(F.col("full_name").isNotNull()).groupBy("full_name")
-    return per_repo.agg(F.approx_count_distinct("e", rsd).cast("double").alias("approx_committers"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("e", log_registers))
+    return per_repo.agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("approx_committers"))
 
 
 QUANTILES = [0.5, 0.9, 0.99]

@@ -55,6 +55,52 @@ def test_merge_takes_the_longer_side(spark):
     assert got == {"a": 0, "b": 1, "c": 2, "m": 3, "n": 4}
 
 
+def test_commits_on_or_after_a_cycle_have_no_generation(spark):
+    parents = {"a": ["b"], "b": ["c"], "c": ["a"], "d": ["a", "r"], "r": [], "e": ["r"], "x": ["y", "r"], "y": ["x", "r"]}
+    rows = [(sha, [(p,) for p in ps]) for sha, ps in parents.items()]
+    dump = spark.createDataFrame(rows, "sha string, parents array<struct<sha:string>>")
+    got = {r.sha: r.generation for r in graph.generations(dump).collect()}
+    assert got == dict.fromkeys("abcdxy") | {"r": 0, "e": 1}
+
+
+# Commits and repositories of invented people and projects.
+COMMITS = "sha string, html_url string, commit struct<author:struct<email:string>,committer:struct<email:string>>, author struct<login:string>, committer struct<login:string>"
+REPOS = "full_name string, parent struct<full_name:string>, source struct<full_name:string>"
+
+
+def _commit(sha, repo, author, author_login, committer, committer_login):
+    return sha, repo and f"https://code.example/{repo}/commit/{sha}", ((author,), (committer,)), (author_login,), (committer_login,)
+
+
+def test_people_are_linked_through_addresses_and_accounts(spark, scratch):
+    rows = [
+        _commit("1", "x/a", " Ann@Mail.example\t", "ann", "bot@mail.example", None),
+        _commit("2", "x/a", "ann@home.example", "ann", "bot@mail.example", "bot"),
+        _commit("3", "x/a", "", None, None, "Ann"),
+        _commit("4", "x/a", "ann", None, None, None),
+    ]
+    spark.createDataFrame(rows, COMMITS).write.parquet(f"{scratch}/commit_dump.parquet")
+    got = {(r.kind, r.identity): (r.person, r.identities) for r in graphs.person_identities(spark, scratch).collect()}
+    ann, bot = ("email:ann@home.example", 3), ("email:bot@mail.example", 2)
+    assert got == {
+        ("email", "ann@mail.example"): ann, ("email", "ann@home.example"): ann, ("login", "ann"): ann,
+        ("email", "bot@mail.example"): bot, ("login", "bot"): bot,
+        ("login", "Ann"): ("login:Ann", 1), ("email", "ann"): ("email:ann", 1),
+    }
+
+
+def test_families_follow_forks_and_shared_commits(spark, scratch):
+    repos = [("x/fork", ("x/origin",), None), ("x/alone", None, None), ("x/alone", None, None), (None, ("x/lost",), None)]
+    commits = [_commit(s, r, None, None, None, None) for s, r in [("1", "x/fork"), ("1", "y/copy"), ("1", None), (None, "x/alone"), (None, "y/copy")]]
+    spark.createDataFrame(repos, REPOS).write.parquet(f"{scratch}/repo_dump.parquet")
+    spark.createDataFrame(commits, COMMITS).write.parquet(f"{scratch}/commit_dump.parquet")
+    got = {r.full_name: (r.family, r.family_size, r.in_dump) for r in graphs.project_families(spark, scratch).collect()}
+    assert got == {
+        "x/fork": ("x/fork", 3, True), "x/origin": ("x/fork", 3, False), "y/copy": ("x/fork", 3, False),
+        "x/alone": ("x/alone", 1, True), "x/lost": ("x/lost", 1, False),
+    }
+
+
 def test_fork_walk_stops_at_missing_ids_and_cycles(spark):
     def core(i, name):
         return (i, name)
