@@ -5,7 +5,8 @@ level at a time by casting them to ``map<string, variant>`` and exploding the
 map: nested objects go round again, everything else is a leaf whose dotted path
 joins the keys that lead to it. Arrays stay whole. The loop runs once per
 nesting level of the deepest document, each level being an ordinary
-distributed projection.
+distributed projection of the checkpointed level above it, so messages are
+parsed once.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def flatten_objects(parsed: DataFrame, value_col: str = "_v") -> DataFrame:
             F.concat_ws(".", F.col("_prefix"), F.col("_k")).alias("path"),
             F.col("_x").alias("leaf"),
         )
-        exploded = exploded.withColumn("_obj", J.is_object(F.col("leaf")))
+        exploded = exploded.withColumn("_obj", J.is_object(F.col("leaf"))).checkpoint()
         done = exploded.where(~F.col("_obj")).select(*LEAF_COLUMNS)
         leaves = done if leaves is None else leaves.unionByName(done)
         nested = exploded.where(F.col("_obj"))

@@ -50,14 +50,16 @@ def top_k_with_ties(
     value: str,
     places: Column,
     max_places: int = ALL_TIME_PLACES,
+    times: str | None = None,
 ) -> DataFrame:
     """Rows whose rank (1 + rows with a larger ``value``) is within ``places`` of their board.
 
     ``places`` is an expression over the board columns and must not exceed
-    ``max_places``. Adds an int column ``placement``.
+    ``max_places``. Adds an int column ``placement``. A row counts as often as its
+    column ``times`` says, if one is named.
     """
     board = list(board)
-    hist = rows.groupBy(*board, value).agg(F.count(F.lit(1)).alias("_rows"))
+    hist = rows.groupBy(*board, value).agg((F.sum(times) if times else F.count(F.lit(1))).alias("_rows"))
     by_value = Window.partitionBy(*board).orderBy(F.col(value).desc_nulls_last())
     top = hist.withColumn("_i", F.row_number().over(by_value)).where(F.col("_i") <= max_places)
     above = Window.partitionBy(*board).orderBy("_i").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,21 +98,29 @@ def line_boards(commits: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rank_metrics(sums, "full_name", COMMIT_TYPES, keys)
 
 
-def counter_boards(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Repository rows by watchers, forks, open issues and size, without aggregation."""
+def counter_boards(equal: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Repository rows by watchers, forks, open issues and size.
+
+    ``equal`` has a row for all equal rows, with their number in ``times``; each is returned
+    as often.
+    """
     keys = list(keys)
-    rows = repos.select(*keys, "category", "full_name", *REPO_COUNTER_TYPES)
-    return rank_metrics(rows, "full_name", REPO_COUNTER_TYPES, keys)
+    long = unpivot_metrics(equal, [*keys, "category", "full_name", "times"], REPO_COUNTER_TYPES)
+    ranked = top_k_with_ties(long, [*keys, *BOARD], "count", places_for(F.col("category")), times="times")
+    return ranked.withColumn("_one", F.explode(F.sequence(F.lit(1).cast("bigint"), "times"))).select(*keys, *BOARD_COLUMNS)
 
 
-def language_board(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def language_board(rows: DataFrame, keys: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """Languages by number of rows; places are strict (count, then language, null last).
 
+    A row counts as often as its column ``times`` says, if one is named.
+
     The groups are (category, language) pairs, so the window sorts at most one
     row per language, and the group limit trims them before the shuffle.
     """
     keys = list(keys)
-    counts = repos.groupBy(*keys, "category", "language").agg(F.count(F.lit(1)).alias("count"))
+    number = F.sum(times) if times else F.count(F.lit(1))
+    counts = rows.groupBy(*keys, "category", "language").agg(number.alias("count"))
     w = Window.partitionBy(*keys, "category").orderBy(F.col("count").desc(), F.col("language").asc_nulls_last())
     ranked = counts.withColumn("placement", F.row_number().over(w))
     kept = ranked.where((F.col("placement") <= ALL_TIME_PLACES) & (F.col("placement") <= places_for(F.col("category"))))
@@ -125,8 +135,13 @@ def language_board(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def repo_boards(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The five repository boards: four counters and the language board."""
-    return counter_boards(repos, keys).unionByName(language_board(repos, keys))
+    """The five repository boards: four counters and the language board.
+
+    Equal rows are first counted. All boards start from that one shuffle, so Spark reads and
+    decodes the rows once.
+    """
+    equal = repos.groupBy(*keys, "category", "full_name", "language", *REPO_COUNTER_TYPES).agg(F.count("*").alias("times"))
+    return counter_boards(equal, keys).unionByName(language_board(equal, keys, "times"))
 
 
 def placement_order(placement: Column, name: Column) -> Column:

@@ -11,16 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.columns import LATEST_DAY, day_category, json_message, utc_date
+from repopulse.functions.columns import LATEST_DAY, utc_date
 from repopulse.operators import leaderboards as lb
-from repopulse.plans.leaderboards import all_leaderboards
 from repopulse.sources import changes, store, topics
 from repopulse.sources.tables import read_table, run_folder
 
 
-DOCUMENT_SCHEMA = "category string, type string, placements array<struct<placement:int,full_name:string,count:bigint>>"
-
-
 def day_batches(messages: DataFrame) -> DataFrame:
     """Messages with ``batch_id``: the rank of their UTC message day among the feed's days.
 
@@ -34,19 +30,28 @@ def day_batches(messages: DataFrame) -> DataFrame:
     return with_day.join(F.broadcast(numbered), "_day").drop("_day")
 
 
-def per_batch_leaderboards(spark: SparkSession, data_dir: str, latest_day: str = LATEST_DAY) -> DataFrame:
-    """Every stand-in micro-batch of both feeds ranked on its own."""
-    commit_msgs = day_batches(read_table(spark, data_dir, "commit_feed"))
-    commits = changes.accepted_events(commit_msgs, [F.col("batch_id"), *changes.commit_columns(F.col("event"))])
-    commits = commits.withColumn("category", day_category(F.col("commit_date"), latest_day))
-    repo_msgs = day_batches(read_table(spark, data_dir, "repo_feed"))
-    repos = changes.accepted_events(repo_msgs, [F.col("batch_id"), *changes.repo_columns(F.col("event"))])
-    repos = repos.withColumn("category", day_category(F.col("pushed_at"), latest_day))
+def _batched_rows(spark: SparkSession, data_dir: str, latest_day: str) -> tuple[DataFrame, DataFrame]:
+    """Flat commit and repository rows of both feeds with their category and stand-in micro-batch."""
+    found = []
+    for feed, columns, instant in [
+        ("commit_feed", changes.commit_columns, "commit_date"), ("repo_feed", changes.repo_columns, "pushed_at"),
+    ]:
+        rows = changes.accepted_events(day_batches(read_table(spark, data_dir, feed)), [F.col("batch_id"), *columns(F.col("event"))])
+        found.append(changes.with_category(rows, instant, latest_day))
+    return found[0], found[1]
+
+
+def _batch_boards(commits: DataFrame, repos: DataFrame) -> DataFrame:
     c = lb.line_boards(commits, ["batch_id"]).withColumn("job", F.lit("commits"))
     r = lb.repo_boards(repos, ["batch_id"]).withColumn("job", F.lit("repos"))
     return c.unionByName(r).select("job", "batch_id", *lb.BOARD_COLUMNS)
 
 
+def per_batch_leaderboards(spark: SparkSession, data_dir: str, latest_day: str = LATEST_DAY) -> DataFrame:
+    """Every stand-in micro-batch of both feeds ranked on its own."""
+    return _batch_boards(*_batched_rows(spark, data_dir, latest_day))
+
+
 def answer_store_save(
     spark: SparkSession, data_dir: str, path: str | None = None, latest_day: str = LATEST_DAY
 ) -> DataFrame:
@@ -77,14 +82,20 @@ def answers_topic_publish(
     """
     topic = topic or run_folder(spark, "answers_topic")
     docs = lb.nest(per_batch_leaderboards(spark, data_dir, latest_day), store.STORE_KEYS)
-    topics.write_messages(docs.select(json_message(*lb.BOARD, "placements").alias("value")), topic)
-    document = F.from_json(F.col("value").cast("string"), DOCUMENT_SCHEMA)
-    return topics.read_published(spark, topic).select(document.alias("d")).select("d.*")
+    topics.write_messages(topics.answer_messages(docs), topic)
+    return topics.read_answer_messages(spark, topic)
 
 
 def winner_history(spark: SparkSession, data_dir: str, latest_day: str = LATEST_DAY) -> DataFrame:
-    """For each board: its winner in the newest and the oldest batch, and over the whole archive."""
-    per_batch = lb.board_winners(per_batch_leaderboards(spark, data_dir, latest_day), ["batch_id"])
+    """For each board: its winner in the newest and the oldest batch, and over the whole archive.
+
+    Both feeds are decoded once, into rows that are kept below the checkpoint folder.
+    """
+    commits, repos = (
+        rows.select("batch_id", "category", "full_name", *fields).checkpoint()
+        for rows, fields in zip(_batched_rows(spark, data_dir, latest_day), [lb.COMMIT_TYPES, ["language", *lb.REPO_COUNTER_TYPES]])
+    )
+    per_batch = lb.board_winners(_batch_boards(commits, repos), ["batch_id"])
     item = F.struct("full_name", "count")
     hist = per_batch.groupBy(*lb.BOARD).agg(
         F.max("batch_id").alias("newest_batch"),
@@ -92,7 +103,7 @@ def winner_history(spark: SparkSession, data_dir: str, latest_day: str = LATEST_
         F.min("batch_id").alias("oldest_batch"),
         F.min_by(item, F.col("batch_id")).alias("_old"),
     )
-    archive = lb.board_winners(all_leaderboards(spark, data_dir, latest_day)).select(
+    archive = lb.board_winners(lb.line_boards(commits).unionByName(lb.repo_boards(repos))).select(
         *lb.BOARD, F.col("full_name").alias("archive_full_name"), F.col("count").alias("archive_count")
     )
     out = hist.join(archive, lb.BOARD, "left")
