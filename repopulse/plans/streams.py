@@ -16,7 +16,7 @@ from repopulse.functions.columns import LATEST_DAY
 from repopulse.plans.leaderboards import all_leaderboards, catalogue_frame
 from repopulse.plans.questions import answer_questions, label_questions
 from repopulse.operators import leaderboards as lb
-from repopulse.sources import changes, store, topics
+from repopulse.sources import changes, snapshots, store, topics
 from repopulse.sources.tables import read_table, run_folder, topic_glob
 from repopulse.streaming import jobs
 
@@ -96,6 +96,42 @@ def voice_segments_stream(spark: SparkSession, data_dir: str, root: str | None =
     return jobs.read_segments(spark, root)
 
 
+def _stored_winners(spark: SparkSession, answers_path: str) -> DataFrame:
+    """The winner of each catalogue question by the newest stored documents of the whole archive."""
+    newest = store.newest_winners(store.read_answers(spark, answers_path)).where("job = 'archive'")
+    newest = newest.withColumn("has_winner", F.lit(True))
+    return catalogue_frame(spark).join(F.broadcast(newest), ["category", "type"], "left").select(
+        "intent", "full_name", "count", F.coalesce("has_winner", F.lit(False)).alias("has_winner")
+    )
+
+
+def dump_to_answers(
+    spark: SparkSession, commits: DataFrame, repos: DataFrame, questions: DataFrame, root: str | None = None, latest_day: str = LATEST_DAY
+) -> DataFrame:
+    """The whole flow for restored dumps: answers to ``questions`` from leaderboards of all documents.
+
+    Documents are copied to a change topic each for commits and repositories and streamed from
+    there into archives. The boards of the archives are published on an answers topic and stored
+    from it, and the stored documents answer the questions. A repeated run with the same
+    ``root`` goes on where the last one stopped and adds nothing twice.
+    """
+    root = root or run_folder(spark, "dump_to_answers")
+    archives = {}
+    for name, dump, start, schema, instant in [
+        ("commits", commits, jobs.start_commit_job, changes.COMMIT_SCHEMA, "commit_date"),
+        ("repos", repos, jobs.start_repo_job, changes.REPO_SCHEMA, "pushed_at"),
+    ]:
+        topic = f"{root}/{name}_topic"
+        topics.publish_missing(snapshots.encode_snapshot(dump), topic)
+        _run(start(topics.read_topic_stream(spark, topic), f"{root}/{name}", latest_day))
+        archives[name] = changes.with_category(jobs.read_archive(spark, f"{root}/{name}", schema), instant, latest_day)
+    documents = lb.nest(lb.line_boards(archives["commits"]).unionByName(lb.repo_boards(archives["repos"])))
+    topics.publish_batch(topics.answer_messages(documents), 0, f"{root}/answers_topic")
+    published = topics.read_answer_messages(spark, f"{root}/answers_topic")
+    store.save_answers(published.withColumns({"job": F.lit("archive"), "batch_id": F.lit(0).cast("bigint")}), f"{root}/answers")
+    return answer_questions(label_questions(questions), _stored_winners(spark, f"{root}/answers"))
+
+
 def question_answering_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, latest_day: str = LATEST_DAY
 ) -> DataFrame:
@@ -111,17 +147,11 @@ def question_answering_stream(
         {"job": F.lit("archive"), "batch_id": F.lit(0).cast("bigint")}
     )
     store.save_answers(docs, answers_path)
-    catalogue = catalogue_frame(spark)
     schema = read_table(spark, data_dir, "questions").schema
     source = spark.readStream.schema(schema).parquet(topic_glob(data_dir, "questions"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        newest = store.newest_winners(store.read_answers(spark, answers_path)).where("job = 'archive'")
-        newest = newest.withColumn("has_winner", F.lit(True))
-        winners = catalogue.join(F.broadcast(newest), ["category", "type"], "left").select(
-            "intent", "full_name", "count", F.coalesce("has_winner", F.lit(False)).alias("has_winner")
-        )
-        answered = answer_questions(label_questions(batch), winners)
+        answered = answer_questions(label_questions(batch), _stored_winners(spark, answers_path))
         answered = answered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         store.write_partitions(answered, f"{root}/replies", ["batch_id"])
 

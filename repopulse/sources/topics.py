@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from repopulse.functions.columns import json_message, key_value_message
+from repopulse.operators.leaderboards import ANSWER_SCHEMA
+from repopulse.sources.store import read_written
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -79,6 +81,28 @@ def history_messages_of(archive: DataFrame, columns: list[str]) -> DataFrame:
     return archive.select(json_message(*columns).alias("value"))
 
 
+def answer_messages(documents: DataFrame) -> DataFrame:
+    """One JSON message per answer document."""
+    return documents.select(json_message("category", "type", "placements").alias("value"))
+
+
+def read_answer_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The answer documents published to a folder."""
+    document = F.from_json(F.col("value").cast("string"), ANSWER_SCHEMA)
+    return read_published(spark, path).select(document.alias("d")).select("d.*")
+
+
+def publish_missing(messages: DataFrame, path: str) -> None:
+    """Append those keyless messages that the topic lacks, so that a repeated run adds nothing.
+
+    Equal messages among ``messages`` are all published in the first run. Messages are compared
+    by their digests.
+    """
+    digest = F.sha2("value", 256).alias("digest")
+    there = read_written(messages.sparkSession, path, "value binary").select(digest)
+    write_messages(messages.select("value", digest).join(there, "digest", "left_anti"), path)
+
+
 def export_rows(table: DataFrame, limit: int = 50_000) -> DataFrame:
     """Up to ``limit`` warehouse rows rendered as 'repo_name=..., watch_count=...' messages."""
     return table.limit(limit).select(key_value_message(F.col("repo_name"), F.col("watch_count")).alias("value"))

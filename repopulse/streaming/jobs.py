@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from repopulse.functions.columns import LATEST_DAY, day_category, json_message, utc_date
+from repopulse.functions.columns import LATEST_DAY, day_category, utc_date
 from repopulse.operators import leaderboards as lb
 from repopulse.operators import segments
 from repopulse.operators import state as st
@@ -92,7 +92,7 @@ def _process_feed_batch(batch: DataFrame, batch_id: int, job: str, paths: JobPat
         store.save_answers(docs, paths.answers)
         topics.publish_batch(topics.history_messages_of(accepted, fields), batch_id, paths.history_topic)
         stored = store.read_answers(batch.sparkSession, paths.answers).where((F.col("job") == job) & (F.col("batch_id") == batch_id))
-        topics.publish_batch(stored.select(json_message(*lb.BOARD, "placements").alias("value")), batch_id, paths.answers_topic)
+        topics.publish_batch(topics.answer_messages(stored), batch_id, paths.answers_topic)
     finally:
         decoded.unpersist()
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from repopulse.operators import leaderboards as lb
 from repopulse.operators import state as state_op
-from repopulse.plans import leaderboards, state, streams
-from repopulse.sources import changes, store, topics
+from repopulse.plans import dumps, leaderboards, questions, state, streams
+from repopulse.sources import changes, compaction, store, tables, topics
 from repopulse.streaming import jobs
 
 
@@ -147,3 +147,31 @@ def test_per_batch_boards_use_only_their_batch(spark, sf001):
     assert per_batch.select("job", "batch_id").distinct().count() > 1
     assert per_batch.where(F.col("placement") > 3).count() == 0
     assert set(per_batch.columns) >= set(lb.BOARD_COLUMNS)
+
+
+def test_dumps_answer_questions_and_a_second_run_adds_nothing(spark, sf0001, scratch):
+    commits, repos, asked = (tables.read_table(spark, sf0001, t) for t in ("commit_dump", "repo_dump", "questions"))
+    winners = leaderboards.catalogue_winners(leaderboards.catalogue_frame(spark), dumps.dump_leaderboards(spark, sf0001))
+    want = spark_rows(questions.answer_questions(questions.label_questions(asked), winners))
+    for _ in range(2):
+        assert spark_rows(streams.dump_to_answers(spark, commits, repos, asked, root=scratch)) == want
+        assert jobs.read_archive(spark, f"{scratch}/commits", changes.COMMIT_SCHEMA).count() == commits.count()
+
+
+def test_compaction_keeps_every_row_and_publishes_whole_versions(spark, sf0001, scratch, monkeypatch):
+    archive = changes.flat_commits(tables.read_table(spark, sf0001, "commit_feed")).repartition(20)
+    want = spark_rows(archive)
+    for _ in range(2):
+        compaction.compact_archive(archive, scratch)
+        compacted = compaction.read_compacted(spark, scratch, changes.COMMIT_SCHEMA)
+        assert spark_rows(compacted.drop("day")) == want
+    assert compacted.where("NOT day <=> to_date(commit_date)").isEmpty()
+    assert len(compacted.inputFiles()) == compacted.select("day").distinct().count()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the new version is published")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(compaction, "_newest", stop)
+        compaction.compact_archive(archive.limit(1), scratch)
+    assert spark_rows(compaction.read_compacted(spark, scratch, changes.COMMIT_SCHEMA).drop("day")) == want
