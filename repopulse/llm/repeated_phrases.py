@@ -82,15 +82,19 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _first_in_shard(windows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One row for each window; those that repeat an earlier one of the shard are marked.
+    """One row for each place of a window; those that repeat an earlier one of the shard are marked.
 
     A marked row is settled and gets a key of its own, so that a common passage doesn't
-    gather under one key.
+    gather under one key. Rows of documents that occur twice give the same places, which
+    count once.
     """
     key, doc_id, start = map(np.concatenate, zip(*windows))
     order = np.lexsort((start, doc_id, key))
-    again = np.zeros(len(key), bool)
-    again[order[1:]] = key[order[1:]] == key[order[:-1]]
+    key, doc_id, start = key[order], doc_id[order], start[order]
+    again, other = np.zeros(len(key), bool), np.ones(len(key), bool)
+    again[1:] = key[1:] == key[:-1]
+    other[1:] = ~again[1:] | (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1])
+    key, doc_id, start, again = key[other], doc_id[other], start[other], again[other]
     key = np.where(again, doc_id * 1_000_003 + start, key)
     return pa.record_batch([pa.array(x) for x in (key, doc_id, start, again)], names=["key", "doc_id", "start", "again"])
 

@@ -59,6 +59,12 @@ def test_later_windows_are_removed(docs):
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()} == want
 
 
+def test_a_repeated_row_keeps_its_words(spark):
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, f"{PASSAGE} new"), (3, f"{PASSAGE} or {PASSAGE}"), (3, f"{PASSAGE} or {PASSAGE}")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, PASSAGE), (1, PASSAGE), (2, "new"), (3, "or"), (3, "or")]
+
+
 def test_near_duplicates_share_the_smallest_doc_id(docs):
     got = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert (got[4].fingerprint, got[4].component_id, got[5].component_id) == (0, 4, 4)
