@@ -1,9 +1,9 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-The markup of a page is a set of tokens: the paths of its elements. Tokens that occur equally
-often in each page of a host form an equivalence class. Classes that occur once in nearly
-every page are the host's template, nested by their paths; the text between them fills its
-slots. The main text is in the innermost part of the template that holds most of the text.
+A page is a set of tokens: its elements and its blocks of text, each with its path. Tokens
+that occur equally often in each page of a host form an equivalence class. Classes that
+cover nearly every page are the host's template, and what lies between them fills its
+slots. A part of a page whose text is all template is left out; the others are the article.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 #: Share of a host's pages that a class must cover to belong to the template.
 SUPPORT = 0.8
-#: Share of the text around it that a part must hold to be looked into.
+#: Fewest pages that tell a host's template from its articles.
+LEAST_PAGES = 3
+#: Share of a page's text that shows an element to be more than what surrounds an article.
 MOST_TEXT = 0.5
-#: Most characters of host names and paths that are sent to every executor.
+#: Most characters of host names and templates that are sent to every executor.
 BROADCAST_CHARS = 20_000_000
-#: Tasks that share a host's pages when there are more.
+#: Tasks that share a host's rows when there are more.
 HOST_PARTS = 64
 
 _MARKUP = re.compile(
@@ -39,7 +41,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that end an open one of their kind.
 _REPEATING = frozenset("p li dt dd tr td th option".split())
-#: Elements that hold a single block of text, so that none of them is a whole article.
+#: Elements that hold a single block of text, so that none of them is a part of its own.
 _TEXTUAL = _REPEATING | frozenset("h1 h2 h3 h4 h5 h6 pre blockquote figcaption".split())
 #: Elements, and words in classes, ids and roles, of what surrounds an article.
 _AROUND = frozenset("nav header footer aside form button head title dialog menu".split())
@@ -49,29 +51,44 @@ _AROUND_NAMES = frozenset(
 )
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order, each with the path of the part of the page that it is in.
+class Block(NamedTuple):
+    part: int  #: number of the innermost element around it that holds more than a block
+    path: str  #: that element's path
+    text: str
+
+
+class _Open(NamedTuple):
+    name: str
+    part: int
+    path: str
+    around: bool
+
+
+def read_page(page: str | None) -> tuple[list[str], list[Block]]:
+    """Paths of the page's elements, and its blocks of text, in order.
 
     A path's steps are an element's name and its classes, id and role. Text around an article
     (menus, forms, adverts, comments and the like) is left out. Open elements are
     closed as their parents end.
     """
-    stack: list[tuple[str, str, bool]] = []  # element, step, whether text in it is left out
+    stack = [_Open("", 0, "", False)]
+    elements: list[str] = []
+    found: list[Block] = []
     parts: list[str] = []
-    path: tuple[str, ...] = ()
+    inside = stack[0]
     at, page = 0, page or ""
 
     def text(raw: str) -> None:
-        nonlocal path
-        if raw and not (stack and stack[-1][2]):
+        nonlocal inside
+        if raw and not stack[-1].around:
             if not parts:
-                path = tuple(step for name, step, _ in stack if name not in _INLINE | _TEXTUAL)
+                inside = stack[-1]
             parts.append(html.unescape(raw))
 
-    def block() -> str:
-        whole = " ".join("".join(parts).split())
+    def end_block() -> None:
+        if whole := " ".join("".join(parts).split()):
+            found.append(Block(inside.part, inside.path, whole))
         parts.clear()
-        return whole
 
     for m in _MARKUP.finditer(page):
         text(page[at : m.start()])
@@ -79,94 +96,115 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         name = (m[3] or "").lower()
         if not name:
             continue
-        if name in _INLINE:
-            if name == "br" and parts:
-                parts.append(" ")
-        elif whole := block():
-            yield path, whole
+        if name not in _INLINE:
+            end_block()
+        elif name == "br" and parts:
+            parts.append(" ")
         if m[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), None)
             if depth is not None:
                 del stack[depth:]
         elif name not in _EMPTY and not m[4].endswith("/"):
             if name in _REPEATING:
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name or stack[k][0] not in _INLINE | _REPEATING), None)
-                if depth is not None and stack[depth][0] == name:
+                depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name or stack[k].name not in _INLINE | _REPEATING), None)
+                if depth is not None and stack[depth].name == name:
                     del stack[depth:]
             names = " ".join(filter(None, (x for g in _NAMES.findall(m[4]) for x in g))).lower() if m[4] else ""
             around = name in _AROUND or bool(names) and not _AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            stack.append((name, f"{name} {names}".strip(), around and name not in ("body", "html", "article", "main") or bool(stack) and stack[-1][2]))
+            part, path = stack[-1].part, stack[-1].path
+            if name not in _INLINE:
+                elements.append(f"{path}/{name} {names}")
+                if name not in _TEXTUAL:
+                    part, path = len(elements), elements[-1]
+            stack.append(_Open(name, part, path, around and name not in ("body", "html", "article", "main") or stack[-1].around))
     text(page[at:])
-    if whole := block():
-        yield path, whole
+    end_block()
+    return elements, found
+
+
+def _token(block: Block) -> int:
+    return xxhash.xxh3_64_intdigest(f"{block.path}\n{block.text}") - 2**63
 
 
 def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and path: a digest of how often it occurs in which page, pages, and text in it."""
+    """Per host and token: a digest of how often it occurs in which page, and its pages.
+
+    ``first`` and ``last`` are the smallest and largest digest of those pages' texts, which
+    differ unless all are copies of one page. Token 0 stands for the page itself.
+    """
     for batch in batches:
-        seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        seen: dict[tuple[str, int, bool], list[int]] = {}
         for host, page_id, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
-            own: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0])
-            last: tuple[str, ...] = ()
-            for path, whole in blocks(page):
-                for k in range(len(path) + 1):
-                    own[path[:k]][0] += path[:k] != last[:k] or k == len(path)
-                    own[path[:k]][1] += len(whole)
-                last = path
-            own[()][0] = 1
-            for path, (times, chars) in own.items():
-                total = seen[host, "/".join(path)]
-                total[0] ^= xxhash.xxh64_intdigest(f"{page_id} {times}")
-                total[1] += 1
-                total[2] += times
-                total[3] += chars
-        rows = [(*key, *total) for key, total in seen.items()]
-        columns = list(zip(*rows)) or [()] * 6
-        arrays = [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(np.array(columns[2], np.uint64).view(np.int64)), *(pa.array(c, pa.int64()) for c in columns[3:])]
-        yield pa.record_batch(arrays, names=["host", "path", "vector", "pages", "times", "chars"])
+            elements, found = read_page(page)
+            own: dict[tuple[int, bool], int] = defaultdict(int)
+            for path in elements:
+                own[xxhash.xxh3_64_intdigest(path) - 2**63, False] += 1
+            for block in found:
+                own[_token(block), True] += 1
+            own[0, False] = 1
+            whole = xxhash.xxh3_64_intdigest("\n".join(b.text for b in found)) - 2**63
+            digests = {times: xxhash.xxh32_intdigest(f"{page_id} {times}") for times in set(own.values())}
+            for (token, is_text), times in own.items():
+                total = seen.get((host, token, is_text))
+                if total is None:
+                    seen[host, token, is_text] = [digests[times], 1, times, whole, whole]
+                else:
+                    total[0] += digests[times]
+                    total[1] += 1
+                    total[2] += times
+                    total[3] = min(total[3], whole)
+                    total[4] = max(total[4], whole)
+        columns = list(zip(*((*key, *total) for key, total in seen.items()))) or [()] * 8
+        types = [pa.string(), pa.int64(), pa.bool_(), *[pa.int64()] * 5]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["host", "token", "is_text", "vector", "pages", "times", "first", "last"])
+
+
+def _join_hosts(rows: DataFrame, hosts: DataFrame, chars: int, how: str, *within: str) -> DataFrame:
+    """``rows`` with the columns of their host.
+
+    Up to ``BROADCAST_CHARS`` go to every executor, so rows stay where they are. More are
+    joined by host and a part of it, dealt by the columns ``within``, so that no task gets
+    all rows of a large host.
+    """
+    if chars <= BROADCAST_CHARS:
+        return rows.join(F.broadcast(hosts), "host", how)
+    parts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    part = F.pmod(F.xxhash64(*within), F.lit(HOST_PARTS)).cast("int")
+    return rows.withColumn("part", part).join(parts, ["host", "part"], how).drop("part")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``main``, the path of the part of its template that holds the main text.
+    """``host`` and ``template``, the tokens of the text in its template.
 
     ``pages`` has ``host``, ``page_id`` and ``html``. Occurrence vectors are as long as a host
-    has pages, so each is summed up in 64 bits, with exclusive-or over its pages.
+    has pages, so each is summed up in one number. A class belongs to the template if it covers
+    most of the host's pages, and either occurs about once in each or has several tokens: a
+    word that fills table cells now and then has no other token that occurs as often. Hosts
+    with fewer than ``LEAST_PAGES`` pages have no template.
     """
-    schema = "host string, path string, vector long, pages long, times long, chars long"
-    tokens = pages.mapInArrow(_profile, schema).groupBy("host", "path").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in ("pages", "times", "chars"))).checkpoint()
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.max("times").alias("times"), F.collect_list(F.struct("path", "chars")).alias("tokens"))
-    totals = tokens.filter("path = ''").select(F.col("host").alias("of_host"), F.col("pages").alias("all_pages"))
-    # A class that covers most pages and occurs about once in each: at most a page's worth of tokens a host.
-    valid = classes.join(totals, F.col("host").eqNullSafe(F.col("of_host"))).filter((F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.col("times") <= 1.2 * F.col("pages")))
-
-    @F.arrow_udf("string")
-    def innermost(templates: pa.Array) -> pa.Array:
-        found = []
-        for template in templates.to_pylist():
-            parts = {t["path"]: t["chars"] for tokens in template for t in tokens}
-            main = ""
-            while inner := [p for p, chars in parts.items() if p.startswith(main + "/" if main else "") and p != main and chars > MOST_TEXT * parts[main]]:
-                main = min(inner, key=lambda p: (p.count("/"), -parts[p], p))
-            found.append(main)
-        return pa.array(found, pa.string())
-
-    return valid.groupBy("host").agg(F.collect_list("tokens").alias("template")).select("host", innermost("template").alias("main"))
-
-
-def _with_templates(hosted: DataFrame) -> DataFrame:
-    """Pages with ``main`` of their host's template.
-
-    Templates of up to ``BROADCAST_CHARS`` go to every executor, so pages stay where they
-    are read. More of them are joined by host and a part of it, so that no task gets all
-    pages of a large host.
+    schema = "host string, token long, is_text boolean, vector long, pages long, times long, first long, last long"
+    sums = [F.sum(c).alias(c) for c in ("vector", "pages", "times")]
+    tokens = pages.mapInArrow(_profile, schema).groupBy("host", "token", "is_text").agg(*sums, F.min("first").alias("first"), F.max("last").alias("last"))
+    tokens = tokens.filter(F.col("pages") >= LEAST_PAGES).checkpoint()
+    totals = tokens.filter("token = 0 and not is_text").select("host", F.col("pages").alias("all_pages"))
+    chars = totals.agg(F.sum(F.length("host") + 8)).first()[0] or 0
+    shared = _join_hosts(tokens, totals, chars, "inner", "token").filter((F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.col("first") != F.col("last")))
+    classes = shared.groupBy("host", "vector", "pages").agg(F.count("*").alias("size"), F.min("times").alias("times"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("tokens"))
+    valid = classes.filter((F.size("tokens") > 0) & ((F.col("size") > 1) | (F.col("times") <= 1.2 * F.col("pages"))))
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+
+
+def article_text(page: str | None, template: frozenset[int]) -> str:
+    """The page's text without the parts that hold only text of the template.
+
+    Text of the template that stands directly among a part's own text, such as a heading that
+    all articles have, belongs to it and stays.
     """
-    templates = host_templates(hosted).checkpoint()
-    chars = templates.agg(F.sum(F.length("host") + F.length("main"))).first()[0] or 0
-    if chars <= BROADCAST_CHARS:
-        return hosted.join(F.broadcast(templates), "host", "left")
-    parts = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
-    return hosted.withColumn("part", part).join(parts, ["host", "part"], "left")
+    _, found = read_page(page)
+    if template:
+        own = {block.part for block in found if _token(block) not in template}
+        found = [block for block in found if block.part in own]
+    return "\n\n".join(block.text for block in found)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -174,10 +212,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has these and ``html``. Character references are decoded, white space in a block
     becomes one blank, and blocks are joined by an empty line. Menus, headers, footers, sidebars,
-    notices, adverts, forms, scripts, styles and reader comments are left out.
+    notices, adverts, forms, scripts, styles and reader comments are left out, and so are parts
+    whose text is the same on most pages of the host.
 
-    A page that lacks the part of its host's template in which the main text is gives all its
-    text outside those. A null or empty page gives an empty text. Pages with a null url, or one
+    A null or empty page gives an empty text. Pages with a null url, or one
     without a host, are taken as pages of one host. Repeated rows are kept; an empty table gives
     no rows, and other columns are not read.
     """
@@ -185,12 +223,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
 
     @F.arrow_udf("string")
-    def article(pages: pa.Array, mains: pa.Array) -> pa.Array:
-        texts = []
-        for page, main in zip(pages, mains.to_pylist()):
-            found = [("/".join(path) + "/", whole) for path, whole in blocks(page.as_py())]
-            inside = [whole for path, whole in found if not main or path.startswith(main + "/")]
-            texts.append("\n\n".join(inside or [whole for _, whole in found]))
-        return pa.array(texts, pa.string())
-
-    return _with_templates(hosted).select("page_id", "url", article("html", "main").alias("text"))
+    def article(pages: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array((article_text(page.as_py(), frozenset(template.as_py() or ())) for page, template in zip(pages, templates)), pa.string())
+
+    templates = host_templates(hosted).checkpoint()
+    chars = templates.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
+    return _join_hosts(hosted, templates, chars, "left", "page_id", "url").select("page_id", "url", article("html", "template").alias("text"))

@@ -131,6 +131,24 @@ def test_articles_lose_what_surrounds_them(spark, monkeypatch, broadcast_chars):
     assert got[9] == ""
 
 
+def articles_of(spark, page, n=6):
+    """Articles of a host's pages, in which %s stands for words of the page's own."""
+    own = [" ".join(f"own{k}x{w}" for w in range(12)) for k in range(n)]
+    rows = [(k, f"http://h.example/{k}", page.replace("%s", own[k])) for k in range(n)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [(got[k], own[k]) for k in range(n)]
+
+
+@pytest.mark.parametrize("broadcast_chars", [page_templates.BROADCAST_CHARS, 0])
+def test_text_on_every_page_is_template(spark, monkeypatch, broadcast_chars):
+    monkeypatch.setattr(page_templates, "BROADCAST_CHARS", broadcast_chars)
+    page = '<body><div class="c1"><p>Home</p><p>News</p></div><div class="c2"><h2>Summary</h2><p>%s</p></div><div class="c1">Buy our book</div></body>'
+    for got, own in articles_of(spark, page):
+        assert got == f"Summary\n\n{own}"
+    for got, own in articles_of(spark, page.replace("%s", "The same text"), 4) + articles_of(spark, page, 2):
+        assert "Home" in got and "Summary" in got  # copies of one page, or two pages, tell no template
+
+
 def test_models_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = identify_languages(docs, docs.filter("doc_id % 3 != 1")).filter("doc_id % 3 = 1 and lang is not null").select("lang", "lang_pred").collect()
