@@ -149,6 +149,12 @@ def test_text_on_every_page_is_template(spark, monkeypatch, broadcast_chars):
         assert "Home" in got and "Summary" in got  # copies of one page, or two pages, tell no template
 
 
+def test_sections_beside_the_longest_stay(spark):
+    page = '<body><div class="lead"><p>Lead %s</p></div><div class="text"><div class="inner"><p>%s</p><p>More %s</p></div></div></body>'
+    for got, own in articles_of(spark, page):
+        assert got == f"Lead {own}\n\n{own}\n\nMore {own}"
+
+
 def test_models_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = identify_languages(docs, docs.filter("doc_id % 3 != 1")).filter("doc_id % 3 = 1 and lang is not null").select("lang", "lang_pred").collect()
