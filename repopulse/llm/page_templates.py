@@ -51,6 +51,10 @@ _AROUND_NAMES = frozenset(
 )
 
 
+#: Of these, what can outweigh a short article, so that its size says nothing.
+_REPLIES = frozenset("comment comments disqus related replies".split())
+
+
 class Block(NamedTuple):
     part: int  #: number of the innermost element around it that holds more than a block
     path: str  #: that element's path
@@ -61,34 +65,68 @@ class _Open(NamedTuple):
     name: str
     part: int
     path: str
-    around: bool
+    around: int  #: number of the innermost element around it that may surround an article
+    article: int  #: and of the innermost article
+    linked: bool
+
+
+class _Around:
+    """The elements of a page that may surround its article, by their names."""
+
+    def __init__(self) -> None:
+        self.parents, self.sizes, self.weighed = [0], [0], [False]
+        self.articles = [(False, 0)]  # whether it is an article, not a main element, and what is around it
+        self.article_sizes = [0]
+
+    def shown(self) -> list[bool]:
+        """Whether the text directly in each of them is part of the article after all.
+
+        That is so for what holds the longest article element. Pages without one show it by
+        most of their text outside links, or by having no text elsewhere.
+        """
+        own = self.sizes.copy()
+        for k in range(len(own) - 1, 0, -1):
+            self.sizes[self.parents[k]] += self.sizes[k]
+        articles = [(is_article, size, k) for (is_article, k), size in zip(self.articles[1:], self.article_sizes[1:]) if size]
+        is_article, _, holder = max(articles, default=(False, 0, 0))
+        holders = set()
+        while holder:
+            holders.add(holder)
+            holder = self.parents[holder]
+        shown = self._within(holders)
+        for share in () if is_article else (MOST_TEXT, 0):
+            if share or not any(size for size, shows in zip(own, shown) if shows):
+                shown = self._within(holders | {k for k, size in enumerate(self.sizes) if self.weighed[k] and size > share * self.sizes[0]})
+        return shown
+
+    def _within(self, holders: set[int]) -> list[bool]:
+        shown = [True]
+        for k in range(1, len(self.parents)):
+            shown.append(k in holders and shown[self.parents[k]])
+        return shown
 
 
 def read_page(page: str | None) -> tuple[list[str], list[Block]]:
     """Paths of the page's elements, and its blocks of text, in order.
 
     A path's steps are an element's name and its classes, id and role. Text around an article
-    (menus, forms, adverts, comments and the like) is left out. Open elements are
-    closed as their parents end.
+    (menus, forms, adverts, comments and the like) is left out, but not an element that is
+    named like these and holds the article. Open elements are closed as their parents end.
     """
-    stack = [_Open("", 0, "", False)]
+    stack = [_Open("", 0, "", 0, 0, False)]
     elements: list[str] = []
-    found: list[Block] = []
-    parts: list[str] = []
-    inside = stack[0]
+    runs: list[list[tuple[_Open, str]]] = [[]]
+    surroundings = _Around()
     at, page = 0, page or ""
 
     def text(raw: str) -> None:
-        nonlocal inside
-        if raw and not stack[-1].around:
-            if not parts:
-                inside = stack[-1]
-            parts.append(html.unescape(raw))
-
-    def end_block() -> None:
-        if whole := " ".join("".join(parts).split()):
-            found.append(Block(inside.part, inside.path, whole))
-        parts.clear()
+        if raw:
+            inside = stack[-1]
+            runs[-1].append((inside, raw))
+            if not inside.linked:
+                size = len(raw.strip())
+                surroundings.sizes[inside.around] += size
+                surroundings.article_sizes[inside.article] += size
 
     for m in _MARKUP.finditer(page):
         text(page[at : m.start()])
@@ -97,9 +135,10 @@ def read_page(page: str | None) -> tuple[list[str], list[Block]]:
         if not name:
             continue
         if name not in _INLINE:
-            end_block()
-        elif name == "br" and parts:
-            parts.append(" ")
+            if runs[-1]:
+                runs.append([])
+        elif name == "br" and runs[-1]:
+            runs[-1].append((stack[-1], " "))
         if m[2]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), None)
             if depth is not None:
@@ -110,15 +149,31 @@ def read_page(page: str | None) -> tuple[list[str], list[Block]]:
                 if depth is not None and stack[depth].name == name:
                     del stack[depth:]
             names = " ".join(filter(None, (x for g in _NAMES.findall(m[4]) for x in g))).lower() if m[4] else ""
-            around = name in _AROUND or bool(names) and not _AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            part, path = stack[-1].part, stack[-1].path
+            words = set(re.split(r"[^a-z]+", names)) if names else set()
+            _, part, path, around, article, linked = stack[-1]
+            if name == "body":
+                around = 0
+            elif name in ("article", "main"):
+                if words.isdisjoint(_REPLIES):
+                    article = len(surroundings.articles)
+                    surroundings.articles.append((name == "article", around))
+                    surroundings.article_sizes.append(0)
+            elif name != "html" and (name in _AROUND or not words.isdisjoint(_AROUND_NAMES)):
+                surroundings.parents.append(around)
+                surroundings.sizes.append(0)
+                surroundings.weighed.append((name == "form" or name not in _AROUND) and words.isdisjoint(_REPLIES))
+                around = len(surroundings.parents) - 1
             if name not in _INLINE:
                 elements.append(f"{path}/{name} {names}")
                 if name not in _TEXTUAL:
                     part, path = len(elements), elements[-1]
-            stack.append(_Open(name, part, path, around and name not in ("body", "html", "article", "main") or stack[-1].around))
+            stack.append(_Open(name, part, path, around, article, linked or name == "a"))
     text(page[at:])
-    end_block()
+    shown, found = surroundings.shown(), []
+    for run in runs:
+        kept = [(inside, raw) for inside, raw in run if shown[inside.around]]
+        if whole := " ".join("".join(html.unescape(raw) for _, raw in kept).split()):
+            found.append(Block(kept[0][0].part, kept[0][0].path, whole))
     return elements, found
 
 

@@ -155,6 +155,25 @@ def test_sections_beside_the_longest_stay(spark):
         assert got == f"Lead {own}\n\n{own}\n\nMore {own}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body><div id="page" class="has-sidebar"><div class="menu"><a>Home</a></div><p>%s</p><div class="sidebar">Side</div></div></body>',
+        '<div class="content-sidebar-wrap"><article><p>%s</p></article><div id="comments"><article class="comment">A long reply that says more than %s</article></div></div>',
+        '<form id="all"><main class="c1"><p>%s</p></main><footer>End</footer></form>',
+        '<article><p>%s</p></article><div class="ad">An advert with more text than the article itself, which is short, so that it weighs more than all of the rest of the page</div>',
+    ],
+)
+def test_names_do_not_hide_an_article(page):
+    own = "The words of the article, which are most of this page"
+    assert page_templates.article_text(page.replace("%s", own), frozenset()) == own
+
+
+def test_sections_named_like_surroundings_stay_without_others():
+    page = '<div class="menu"><a>Home</a></div><div class="widget">One part</div><div class="widget">Part two</div><div class="widget">Part 3</div><footer>End</footer>'
+    assert page_templates.article_text(page, frozenset()) == "One part\n\nPart two\n\nPart 3"
+
+
 def test_models_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = identify_languages(docs, docs.filter("doc_id % 3 != 1")).filter("doc_id % 3 = 1 and lang is not null").select("lang", "lang_pred").collect()
