@@ -31,9 +31,14 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    A row that occurs twice stays once. Documents without a doc_id go, since later stages
+    could not tell them apart.
+    """
+    docs = docs.filter("doc_id is not null")
     kept = near_duplicates(docs, shingle=3, radius=2).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
+    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from repopulse.llm import page_templates
 from repopulse.llm.fair_mixing import fair_mix, mixed_documents
 from repopulse.llm.fingerprints import near_duplicates
@@ -71,6 +72,13 @@ def test_near_duplicates_share_the_smallest_doc_id(docs):
     assert (got[6].component_id, got[7].component_id, got[8].component_id) == (6, 6, 8)
 
 
+def test_one_row_stays_of_each_group(spark):
+    other = " ".join(f"v{k}" for k in range(40))
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (3, other), (None, "a text without an id")]
+    got = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, PASSAGE), (3, other)]
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(k, "w " * (1 + k % 7), "abc"[k % 3]) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
