@@ -116,9 +116,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_per_language
         for row, bucket, times in zip(x, sample["bucket"], sample["times"]):
             row[np.frombuffer(bucket, np.int16)] = np.frombuffer(times, np.int32)
         x, y = _weights(x, idf), pd.Index(names).get_indexer(sample["lang"])
-        kept = np.arange(len(x)) % 5 == 0
-        if len(x) < 50:
-            kept[:] = False
+        kept = sample.groupby("lang").cumcount().to_numpy() % 5 == 4  # so that each language has texts to learn from
         weights = follow_the_leader(x[~kept], y[~kept], len(names))
         heat = temperature(x[kept] @ weights, y[kept])
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
-from repopulse.llm import page_templates
+from repopulse.llm import language_id, page_templates
 from repopulse.llm.fair_mixing import fair_mix, mixed_documents
 from repopulse.llm.fingerprints import near_duplicates
 from repopulse.llm.language_id import identify_languages
@@ -191,6 +191,16 @@ def test_models_on_held_out_documents(spark, sf001):
     assert sum((r.quality >= 0.5) == bool(r.good) for r in judged) > 0.95 * len(judged)
 
 
+def test_few_texts_also_set_the_temperature(spark, monkeypatch):
+    held_out, temperature = [], language_id.temperature
+    monkeypatch.setattr(language_id, "temperature", lambda scores, y: held_out.append(len(y)) or temperature(scores, y))
+    rows = [(k, f"the cat and the dog {k}" if k % 2 else f"der Hund und die Katze {k}", "en" if k % 2 else "de") for k in range(20)] + [(20, "le chat et le chien", "fr")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_languages(labelled, labelled).collect()
+    assert held_out == [4]
+    assert all(r.lang_pred == r.lang for r in got)
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.filter("doc_id < 0")
     for operator in (drop_repeated_lines, remove_repeated_passages, near_duplicates, fair_mix, ledger, score_quality, lambda d: pack_documents(d, TOKENIZER)):
