@@ -11,9 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm import fair_mixing, fingerprints, language_id, packing, page_templates, quality_rules, repeated_lines, repeated_phrases, vantage_trees, weak_quality
+from repopulse.llm import (
+    collocations, fair_mixing, fingerprints, language_id, packing, page_templates, quality_rules,
+    ranked_search, repeated_lines, repeated_phrases, url_models, vantage_trees, weak_quality,
+)
 from repopulse.sources.tables import read_table
 
+#: What is known of sites: a host with its subdomains, and the start of the path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors to every twentieth embedding, by inner product."""
@@ -75,3 +81,19 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     return page_templates.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language that hold together best."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), threshold=30, longest=4, top=2000, covered=80)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to keep, judged by their addresses."""
+    judged = url_models.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "difference")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
