@@ -14,51 +14,59 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 #: Characters that end a piece of text; no phrase crosses them.
 BREAKS = ".,;:!?\n\v\f\r"
-#: Words that a task handles at once, about; one text is never divided.
-CHUNK_WORDS = 1_000_000
+#: Bytes of text that a task handles at once, about; one text is never divided.
+CHUNK_BYTES = 4_000_000
 #: Different sequences whose counts a task gathers before it passes them on.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 #: Counters of one summary, about.
 COUNTERS = 1_000_000
 #: Fewest partitions of the summaries.
 LEAST_PARTS = 64
 
-_MARK = b"\xff"  # in no UTF-8 text
-_PIECES = bytes.maketrans(BREAKS.encode() + bytes(range(65, 91)), _MARK * len(BREAKS) + bytes(range(97, 123)))
+_END = 255  # ends a piece; in no UTF-8 text
+_PIECES = bytes.maketrans(BREAKS.encode() + b"\t" + bytes(range(65, 91)), bytes([_END]) * len(BREAKS) + b" " + bytes(range(97, 123)))
+#: Two independent random numbers for each byte at each of the first 64 places in a word.
+_NUMBERS = np.random.default_rng(7).integers(0, 2**64, (2, 256 * 64), np.uint64)
 _MIX = np.uint64(0x9FB21C651E98DF25)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = hashed = 0 if word == _MARK else xxhash.xxh3_64_intdigest(word) | 1
-        return hashed
-
-
-_HASHES = _WordHashes()
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Languages with words of their texts; a mark stands between pieces."""
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Languages with texts in them, each a piece or more."""
     held: dict[str, list[bytes]] = {}
+    size = 0
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            words = held.setdefault(lang, [])
-            words += text.as_py().encode("utf-8", "surrogatepass").translate(_PIECES).replace(_MARK, b" \xff ").split()
-            words.append(_MARK)
-            if len(words) > CHUNK_WORDS:
-                yield lang, held.pop(lang)
-        if sum(map(len, held.values())) > 2 * CHUNK_WORDS:
-            yield from held.items()
-            held = {}
-    yield from held.items()
+            text = text.as_py().encode("utf-8", "surrogatepass")
+            held.setdefault(lang, []).append(text.translate(_PIECES))
+            size += len(text)
+            if size > CHUNK_BYTES:
+                yield from ((k, b"\xff".join(v)) for k, v in held.items())
+                held, size = {}, 0
+    yield from ((k, b"\xff".join(v)) for k, v in held.items())
+
+
+class Words:
+    """The words of a text: first and past-the-end bytes, ``hashes`` and whether the next is in the same piece."""
+
+    def __init__(self, text: bytes, n_hashes: int = 1):
+        points = np.frombuffer(text, np.uint8)
+        inside = (points != 32) & (points != _END)
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        lengths = self.ends - self.starts
+        firsts = np.cumsum(lengths) - lengths
+        places = (np.arange(lengths.sum(), dtype=np.int32) - np.repeat(firsts.astype(np.int32), lengths)) & 63
+        places += points[inside].astype(np.int32) << 6
+        self.hashes = np.array([np.add.reduceat(numbers[places], firsts) if len(firsts) else numbers[:0] for numbers in _NUMBERS[:n_hashes]])
+        piece = np.searchsorted(np.flatnonzero(points == _END), self.starts)
+        self.followed = np.diff(piece, append=-1) == 0
 
 
 class FrequentFilter:
@@ -68,6 +76,12 @@ class FrequentFilter:
         self.log_bits = log_bits
         self.bits = np.zeros(2 ** (log_bits - 6), np.uint64)
 
+    def __getstate__(self) -> tuple[int, bytes]:
+        return self.log_bits, zstandard.compress(self.bits, 1)
+
+    def __setstate__(self, state: tuple[int, bytes]) -> None:
+        self.log_bits, self.bits = state[0], np.frombuffer(zstandard.decompress(state[1]), np.uint64)
+
     def add(self, hashes: DataFrame) -> None:
         """Add a column ``hash``. At most one row for each 64 bits comes to the driver."""
         down = 64 - self.log_bits
@@ -83,19 +97,19 @@ class FrequentFilter:
         return found
 
 
-def _sequences(lang: str, words: list[bytes], longest: int, frequent: FrequentFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sequences(lang: str, words: Words, longest: int, frequent: FrequentFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``longest``: where sequences of frequent parts start, and their hashes."""
-    each = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    starts = np.flatnonzero(each)
-    hashes = np.full(len(starts), xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass")), np.uint64)
+    starts = np.arange(len(words.starts))
+    hashes = np.full(words.hashes.shape, xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass")), np.uint64)
     for n in range(1, longest + 1):
-        hashes = (hashes ^ each[starts + (n - 1)]) * _MIX
+        hashes = (hashes ^ words.hashes[:, starts + (n - 1)]) * _MIX
         hashes ^= hashes >> np.uint64(29)
         yield starts, hashes
-        kept = frequent.has(hashes)
-        starts, hashes = starts[kept], hashes[kept]
-        followed = np.flatnonzero(np.diff(starts, append=-1) == 1)
-        starts, hashes = starts[followed], hashes[followed]
+        kept = frequent.has(hashes[0])
+        starts, hashes = starts[kept], hashes[:, kept]
+        # The sequence that starts at the next word has to be frequent too, and in the same piece.
+        longer = (np.diff(starts, append=-1) == 1) & words.followed[starts]
+        starts, hashes = starts[longer], hashes[:, longer]
 
 
 def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -171,10 +185,9 @@ def _may_be_frequent(texts: DataFrame, n: int, threshold: int, frequent: Frequen
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = [], []
-        for lang, words in _chunks(batches):
-            for _, found in _sequences(lang, words, n, known.value):
-                pass
-            found, times = np.unique(found, return_counts=True)
+        for lang, text in _chunks(batches):
+            *_, (_, found) = _sequences(lang, Words(text), n, known.value)
+            found, times = np.unique(found[0], return_counts=True)
             hashes.append(found)
             counts.append(times)
             if sum(map(len, hashes)) > GATHERED:
@@ -193,6 +206,8 @@ def _may_be_frequent(texts: DataFrame, n: int, threshold: int, frequent: Frequen
 def frequent_phrases(docs: DataFrame, threshold: int = 30, longest: int = 4, log_bits: int = 28) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` of all sequences of words that occur ``threshold`` times or more.
 
+    A row with a null phrase tells the number of all words of the language.
+
     A-Z count as lower case. Pieces of text end at ``BREAKS``, words at blanks and tabs. All
     occurrences within pieces count, overlapping ones too. A null language is ``und``, a null
     text has no words. Repeated rows count as often as they occur; an empty table gives no
@@ -202,35 +217,30 @@ def frequent_phrases(docs: DataFrame, threshold: int = 30, longest: int = 4, log
     pass counts more phrases than it needs to.
     """
     texts = docs.filter("text is not null").select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    words = word_totals(docs).agg(F.sum("n")).first()[0] or 0
-    parts = LEAST_PARTS + words // (threshold * COUNTERS)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = LEAST_PARTS + size // (4 * threshold * COUNTERS)  # a word has about four bytes or more
     frequent = FrequentFilter(log_bits)
     for n in range(1, longest + 1):
         frequent.add(_may_be_frequent(texts, n, threshold, frequent, parts))
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _chunks(batches):
-            numbers: dict[bytes, int] = {}
-            word = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
-            prefix = np.zeros(len(words), np.int64)  # the number of the sequence of one word less that starts here
+        for lang, text in _chunks(batches):
+            words = Words(text, 2)
+            phrases, counts = [None], [np.array([len(words.starts)])]
             for n, (starts, hashes) in enumerate(_sequences(lang, words, longest, known.value), 1):
-                starts = starts[known.value.has(hashes)]
-                if not len(starts):
-                    break
-                _, first, number, times = np.unique(prefix[starts] << 32 | word[starts + (n - 1)], return_index=True, return_inverse=True, return_counts=True)
-                prefix[starts] = number
-                phrases = [b" ".join(words[at : at + n]).decode("utf-8", "surrogatepass") for at in starts[first].tolist()]
-                yield pa.record_batch([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(times)], names=["lang", "phrase", "count"])
+                kept = np.flatnonzero(known.value.has(hashes[0]))
+                kept = kept[np.argsort(hashes[0, kept])]
+                hashes, starts = hashes[:, kept], starts[kept]
+                # Equal phrases now stand together; one that shares a hash with another may come in parts.
+                first = np.flatnonzero(np.r_[True, (hashes[:, 1:] != hashes[:, :-1]).any(axis=0)][: len(kept)])
+                counts.append(np.diff(first, append=len(kept)))
+                bounds = zip(words.starts[starts[first]].tolist(), words.ends[starts[first] + (n - 1)].tolist())
+                phrases += [b" ".join(text[a:b].split()).decode("utf-8", "surrogatepass") for a, b in bounds]
+            yield pa.record_batch([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(np.concatenate(counts))], names=["lang", "phrase", "count"])
 
     counted = texts.mapInArrow(count, "lang string, phrase string, count long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter(F.col("count") >= threshold)
-
-
-def word_totals(docs: DataFrame) -> DataFrame:
-    """``lang`` and ``n``, the number of all its words."""
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))
-    return docs.groupBy(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang")).agg(F.sum(words.cast("long")).alias("n"))
+    return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter(F.col("phrase").isNull() | (F.col("count") >= threshold))
 
 
 def collocations(docs: DataFrame, threshold: int = 30, longest: int = 4, top: int = 2000, covered: int = 80) -> DataFrame:
@@ -246,7 +256,9 @@ def collocations(docs: DataFrame, threshold: int = 30, longest: int = 4, top: in
     ``n`` (all words of the language) and ``score``. Nulls and repeated rows are read as by
     :func:`frequent_phrases`.
     """
-    known = frequent_phrases(docs, threshold, longest).checkpoint()
+    counted = frequent_phrases(docs, threshold, longest).checkpoint()
+    totals = counted.filter("phrase is null").select("lang", F.col("count").alias("n"))
+    known = counted.filter("phrase is not null")
     words = F.split("phrase", " ")
     phrases = known.withColumn("words", words).filter(F.size("words") > 1)
 
@@ -265,4 +277,4 @@ def collocations(docs: DataFrame, threshold: int = 30, longest: int = 4, top: in
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = weakest.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
-    return ranked.join(word_totals(docs), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
