@@ -29,6 +29,8 @@ GATHERED = 2_000_000
 COUNTERS = 1_000_000
 #: Fewest partitions of the summaries.
 LEAST_PARTS = 64
+#: Parts of a language's phrases that are ranked on their own first.
+SLICES = 64
 
 _END = 255  # ends a piece; in no UTF-8 text
 _PIECES = bytes.maketrans(BREAKS.encode() + b"\t" + bytes(range(65, 91)), bytes([_END]) * len(BREAKS) + b" " + bytes(range(97, 123)))
@@ -275,6 +277,8 @@ def collocations(docs: DataFrame, threshold: int = 30, longest: int = 4, top: in
         cuts = cuts.join(known.select("lang", F.col("phrase").alias(part), F.col("count").alias(total)), ["lang", part])
     scored = cuts.withColumn("score", F.expr(f"2000000 * {exact('a')} div ({exact('l')} + {exact('r')})"))
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = weakest.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    ranked = weakest.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES)))
+    for together in (["lang", "slice"], ["lang"]):  # first within slices, so that no task sorts a whole language
+        best = Window.partitionBy(*together).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
