@@ -4,9 +4,11 @@ import collections
 import json
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from repopulse.operators import graph
+from repopulse.operators.ranks import link_ranks
 from repopulse.plans import dumps, exports, graphs
 from repopulse.sources import changes, snapshots, tables
 
@@ -168,3 +170,21 @@ def test_dump_read_from_json_lines_is_unchanged(spark, sf0001, scratch):
     dump.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch}/dump")
     back = tables.read_json_lines(spark, f"{scratch}/dump", dump.schema)
     assert back.exceptAll(dump).count() == 0 and dump.exceptAll(back).count() == 0
+
+
+def test_ranks_solve_the_equations_of_the_walk(spark):
+    # a and b pass on to each other, d links nowhere, e is linked by none, f stands alone.
+    links = [("a", "b", 3), ("b", "a", 1), ("b", "c", 1), ("c", "d", 2), ("e", "a", 1), ("e", "d", 4)]
+    nodes = spark.createDataFrame([(n,) for n in "abcdef"], "node string")
+    got = {r["node"]: r["rank"] for r in link_ranks(nodes, spark.createDataFrame(links, "a string, b string, weight bigint")).collect()}
+    rank = dict.fromkeys("abcdef", 1 / 6)
+    for _ in range(300):
+        idle = rank["d"] + rank["f"]
+        flow = collections.Counter()
+        for a, b, weight in links:
+            flow[b] += rank[a] * weight / sum(w for x, _, w in links if x == a)
+        rank = {n: 0.15 / 6 + 0.85 * (idle / 6 + flow[n]) for n in rank}
+    assert sum(got.values()) == pytest.approx(1)
+    assert got == pytest.approx(rank, rel=0.001)
+    alone = link_ranks(nodes, spark.createDataFrame([], "a string, b string, weight bigint"))
+    assert {r["rank"] for r in alone.collect()} == {1 / 6}
