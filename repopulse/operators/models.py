@@ -1,15 +1,16 @@
 """Models learned from the tables: what a question meant, and a repository's language.
 
-Both count words with a multinomial naive Bayes. Training and prediction are Spark ML
-stages: tokenising and hashing run inside the scan, and a model is a small matrix of
-per-label word weights.
+Two count words with a multinomial naive Bayes; the one for transcripts that speech-to-text
+garbled also reads parts of words, with a logistic regression. Training and prediction are
+Spark ML stages: tokenising and hashing run inside the scan, and a model is a small matrix
+of per-label weights.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,3 +113,31 @@ def fit_language_model(docs: DataFrame, features: int = 1 << 16) -> DataFrame:
     docs = docs.withColumn("held_out", held_out_flag(docs, "document_key", known))
     scored = _predict(docs.where(known & ~F.col("held_out")), docs, "language", features)
     return scored.select("document_key", F.col("predicted").alias("predicted_language"), "held_out")
+
+
+# --- What a mis-heard question meant -----------------------------------------------------------
+
+#: The text that a transcript is read as: lower case, each run of white space one blank.
+PLAIN_TEXT = r"trim(lower(regexp_replace(coalesce(transcript, ''), '(?U)\\s+', ' ')))"
+#: Words, and each three characters in a row: a mis-heard word still shares most of these.
+_TOKENS = r"""concat(
+    regexp_extract_all(_text, '[\\p{L}\\p{N}]+', 0),
+    transform(sequence(0, length(_text)), i -> substring(concat(' ', _text, ' '), i + 1, 3)))"""
+
+
+def train_question_model(labelled: DataFrame, features: int = 1 << 15) -> PipelineModel:
+    """A model that reads ``transcript`` and gives ``predicted``, learned from ``meant_intent``.
+
+    Whole and self-contained, so that it can be saved and read back anywhere. A null
+    transcript is read as an empty one.
+    """
+    labels = StringIndexer(inputCol="meant_intent", outputCol="_label").fit(labelled)
+    learned = Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {PLAIN_TEXT} AS _text FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {_TOKENS} AS _tokens FROM __THIS__"),
+            HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=features),
+            LogisticRegression(labelCol="_label", featuresCol="_features", predictionCol="_number", regParam=0.003, maxIter=40),
+        ]
+    ).fit(labels.transform(labelled))
+    return PipelineModel([*learned.stages, IndexToString(inputCol="_number", outputCol="predicted", labels=labels.labels)])

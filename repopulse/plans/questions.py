@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions import intents
 from repopulse.functions.columns import LATEST_DAY
+from repopulse.operators import models
 from repopulse.plans.leaderboards import all_leaderboards, catalogue_frame, catalogue_winners
-from repopulse.sources.tables import read_table
+from repopulse.sources.tables import read_table, run_folder
 
 
 def label_questions(questions: DataFrame) -> DataFrame:
@@ -121,7 +123,29 @@ def intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     At least a quarter of the labelled question ids are held out and never used in training.
     """
-    from repopulse.operators import models
-
     q = read_table(spark, data_dir, "questions").select("question_id", "transcript", "meant_intent")
     return models.fit_and_predict(q.dropDuplicates(["question_id"]))
+
+
+def learned_answers_job(spark: SparkSession, data_dir: str, latest_day: str = LATEST_DAY) -> DataFrame:
+    """Answer every spoken question by a model of transcripts that people labelled.
+
+    The model is trained, saved, and read back to answer. A quarter of the labelled transcripts
+    or more is held out and comes back as ``source`` 'test', so that the model can be judged;
+    transcripts that differ only in case and white space are held out together. The questions
+    are 'question'. Answers are the winners of the boards that the questions ask about.
+    """
+    labelled = read_table(spark, data_dir, "labelled_transcripts").where("meant_intent IS NOT NULL").dropDuplicates(["transcript_id"])
+    labelled = labelled.select("transcript_id", "transcript", "meant_intent", F.expr(models.PLAIN_TEXT).alias("_plain"))
+    held_out = models.held_out_flag(labelled, "_plain", F.lit(True))
+    path = f"{run_folder(spark, 'question_model')}/model"
+    models.train_question_model(labelled.where(~held_out).select("transcript", "meant_intent")).save(path)
+
+    asked = read_table(spark, data_dir, "questions").dropDuplicates(["question_id"])
+    rows = labelled.where(held_out).select(F.lit("test").alias("source"), F.col("transcript_id").alias("id"), "transcript").union(
+        asked.select(F.lit("question"), "question_id", "transcript")
+    )
+    predicted = PipelineModel.load(path).transform(rows).select("source", "id", "predicted")
+    winners = catalogue_winners(catalogue_frame(spark), all_leaderboards(spark, data_dir, latest_day))
+    winners = winners.select(intents.intent_label(F.col("intent")).alias("predicted"), "full_name", "count")  # eleven rows
+    return predicted.join(F.broadcast(winners), "predicted", "left").select("source", "id", "predicted", "full_name", "count")

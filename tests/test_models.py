@@ -59,3 +59,18 @@ def test_description_words_and_all_changed_files_reach_the_features(spark):
     assert set(tokens["r1"]) == {"web", "app", "happy", "python", "tools", "ext_py", "ext_md"}
     assert tokens["r1"].count("ext_py") == 6 * tokens["r1"].count("ext_md")
     assert tokens["r2"] == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_learned_answers_beat_the_rules_on_misheard_questions(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    answers = questions.learned_answers_job(spark, data_dir).cache()
+    assert answers.count() == answers.select("source", "id").distinct().count()
+    labelled = spark.read.parquet(f"{data_dir}/labelled_transcripts.parquet").where("meant_intent IS NOT NULL").dropDuplicates(["transcript_id"])
+    labelled = intents.with_intent(labelled).withColumn("rule", intents.intent_label(F.col("intent")))
+    held = labelled.join(answers.where("source = 'test'"), F.col("transcript_id") == F.col("id"))
+    n = held.count()
+    assert n == answers.where("source = 'test'").count() >= 0.2 * labelled.count()
+    assert held.where("predicted = meant_intent").count() >= held.where("rule = meant_intent").count() + 0.2 * n
+    asked = spark.read.parquet(f"{data_dir}/questions.parquet").select("question_id").distinct()
+    assert answers.where("source = 'question'").count() == asked.count()
