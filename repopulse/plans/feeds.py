@@ -60,21 +60,7 @@ def repaired_commit_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     Valid messages are never changed; a message that is not valid JSON is kept
     when its repaired text is accepted.
     """
-    msgs = read_table(spark, data_dir, "commit_feed")
-    parsed = changes.classify(msgs)
-    first = changes.keep_rows(
-        parsed,
-        F.lit(True),
-        [*[F.col(k) for k in changes.MESSAGE_KEY], F.col("value"), F.col("reason").alias("_reason"), F.col("event").alias("_event")],
-    )
-    fixed = first.withColumn(
-        "_fixed",
-        F.when(F.col("_reason") == changes.INVALID_JSON, changes.repair_envelope(F.col("value").cast("string"))),
-    )
-    second = changes.classify(fixed, "_fixed")
-    columns = ["msg_partition", "msg_offset", F.col("_reason").isNotNull().alias("repaired")]
-    accepted = F.col("_reason").isNull() | F.col("reason").isNull()
-    kept = changes.keep_rows(second, accepted, [*columns, F.coalesce("_event", "event").alias("event")])
+    kept = changes.with_repairs(read_table(spark, data_dir, "commit_feed"))
     ev = F.col("event")
     return kept.select(
         "msg_partition",

@@ -71,6 +71,15 @@ def repo_current_state_stream(spark: SparkSession, data_dir: str, root: str | No
     return jobs.read_state(spark, root, changes.REPO_SCHEMA)
 
 
+def commit_enrichment_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every commit on the stream with its repository's language and counters, from both change feeds."""
+    root = root or run_folder(spark, "commit_enrichment")
+    feeds = (topics.read_topic_stream(spark, topic_glob(data_dir, feed)) for feed in ("commit_feed", "repo_feed"))
+    for query in jobs.start_enrichment_jobs(*feeds, root):
+        _run(query)
+    return jobs.read_enriched(spark, root)
+
+
 def history_topics_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both feeds and publish every archive row as a JSON message on its history topic.
 

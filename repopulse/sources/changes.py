@@ -123,6 +123,21 @@ def repair_envelope(text: Column) -> Column:
     return F.regexp_replace(first, r'(?s)"([^"]*)$', "$1")
 
 
+def with_repairs(messages: DataFrame) -> DataFrame:
+    """Message coordinates, ``repaired`` and ``event`` of accepted messages and of those that a repair makes acceptable.
+
+    Valid messages are never changed; only those that are not valid JSON are repaired.
+    """
+    parsed = classify(messages)
+    coordinates = [F.col(k) for k in MESSAGE_KEY]
+    first = keep_rows(parsed, F.lit(True), [*coordinates, F.col("value"), F.col("reason").alias("_reason"), F.col("event").alias("_event")])
+    broken = F.when(F.col("_reason") == INVALID_JSON, repair_envelope(F.col("value").cast("string")))
+    second = classify(first.withColumn("_fixed", broken), "_fixed")
+    accepted = F.col("_reason").isNull() | F.col("reason").isNull()
+    repaired = F.col("_reason").isNotNull().alias("repaired")
+    return keep_rows(second, accepted, [*coordinates, repaired, F.coalesce("_event", "event").alias("event")])
+
+
 # --- Flat projections -------------------------------------------------------------------------
 
 COMMIT_SCHEMA = "commit_date timestamp, html_url string, total bigint, additions bigint, deletions bigint, full_name string"

@@ -1,4 +1,9 @@
-"""Compacting an archive of many small files into one partition for each day."""
+"""Rewriting an archive: many small files into one partition for each day, or without some repositories.
+
+Each rewrite is a new version. It is complete before it is published, so readers find the
+old version or the new one, and a run that stops anywhere can be repeated. Older versions are
+kept for their readers until a retention job of yours deletes them.
+"""
 
 from __future__ import annotations
 
@@ -18,16 +23,19 @@ def _newest(spark: SparkSession, root: str):
 
 
 def compact_archive(archive: DataFrame, root: str, instant: str = "commit_date") -> None:
-    """Write the rows of ``archive`` anew below ``root``, partitioned by the UTC ``day`` of ``instant``.
+    """Write the rows of ``archive`` anew below ``root``, partitioned by the UTC ``day`` of ``instant``."""
+    _publish(archive.sparkSession, root, _write_version(archive, root, instant))
 
-    A day is one file unless it is too large for a task, as Spark splits such days. The new
-    version is complete before it is published, so readers find the old version or the new
-    one, and a run that stops anywhere can be repeated. Older versions are kept for their
-    readers until a retention job of yours deletes them.
-    """
-    spark, folder = archive.sparkSession, uuid.uuid4().hex
+
+def _write_version(archive: DataFrame, root: str, instant: str) -> str:
+    """A day is one file unless it is too large for a task, as Spark splits such days."""
+    folder = uuid.uuid4().hex
     by_day = archive.withColumn("day", utc_date(F.col(instant))).hint("rebalance", F.col("day"))
     by_day.write.partitionBy("day").parquet(f"{root}/versions/{folder}")
+    return folder
+
+
+def _publish(spark: SparkSession, root: str, folder: str) -> None:
     before = _newest(spark, root)
     version = [(before["number"] + 1 if before else 0, folder)]
     spark.createDataFrame(version, PUBLISHED).coalesce(1).write.mode("append").parquet(f"{root}/published")
@@ -36,3 +44,23 @@ def compact_archive(archive: DataFrame, root: str, instant: str = "commit_date")
 def read_compacted(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest published version: the columns of ``schema``, and ``day``."""
     return spark.read.schema(f"{schema}, day date").parquet(f"{root}/versions/{_newest(spark, root)['folder']}")
+
+
+def purge_archive(archive: DataFrame, gone: DataFrame, root: str, instant: str = "commit_date") -> None:
+    """Write ``archive`` anew below ``root`` without the repositories named in ``gone``, and report what each lost.
+
+    ``gone`` has ``full_name``, each once; names are compared exactly, and rows without a name
+    stay. The report is written before the version is published. The purged rows are still in
+    older versions, and in the archive that was read, until these are deleted.
+    """
+    gone = gone.checkpoint()
+    folder = _write_version(archive.join(gone, "full_name", "left_anti").select(*archive.columns), root, instant)
+    lost = archive.groupBy("full_name").count()
+    report = gone.join(lost, "full_name", "left").select("full_name", F.coalesce("count", F.lit(0)).alias("rows_removed"))
+    report.write.parquet(f"{root}/purges/{folder}")
+    _publish(archive.sparkSession, root, folder)
+
+
+def read_purge_report(spark: SparkSession, root: str) -> DataFrame:
+    """``full_name`` and ``rows_removed`` of the purge that made the newest version."""
+    return spark.read.schema("full_name string, rows_removed bigint").parquet(f"{root}/purges/{_newest(spark, root)['folder']}")

@@ -281,6 +281,38 @@ def read_state(spark: SparkSession, root: str, fields: str) -> DataFrame:
     return live.select("document_key", *StructType.fromDDL(fields).names, "last_operation")
 
 
+# --- Commits beside the current state of their repositories -----------------------------------
+
+
+def start_enrichment_jobs(
+    commits: DataFrame, repos: DataFrame, root: str, available_now: bool = True, interval: str = "1 minute"
+) -> list[StreamingQuery]:
+    """Archive the commit feed and keep the current state of the repository feed, for :func:`read_enriched`."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = changes.flat_commits(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        store.write_partitions(rows, f"{root}/commits/archive", ["batch_id"])
+
+    w = commits.writeStream.queryName("commit_archive").option("checkpointLocation", f"{root}/commits/checkpoint").foreachBatch(each)
+    return [_trigger(w, available_now, interval).start(), start_state_job(repos, f"{root}/repos", available_now=available_now, interval=interval)]
+
+
+def read_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived commit with the language and counters that its repository has now.
+
+    The two are joined when they are read. A repository changes all the time, and each change
+    would otherwise rewrite all its commits. So it doesn't matter which of them arrives first, and
+    later changes and deletes reach old commits too. Names are compared exactly; of several live
+    repositories with one name, that with the highest document key counts.
+    """
+    facts = ["language", "watchers_count", "forks_count"]
+    named = read_state(spark, f"{root}/repos", changes.REPO_SCHEMA).where("full_name IS NOT NULL")
+    repos = named.groupBy("full_name").agg(F.max_by(F.struct(*facts), "document_key").alias("_repo"))
+    commits = read_archive(spark, f"{root}/commits", changes.COMMIT_SCHEMA)
+    joined = commits.join(repos, "full_name", "left")
+    return joined.select(*changes.COMMIT_FIELDS, *[f"_repo.{c}" for c in facts], F.col("_repo").isNotNull().alias("matched"))
+
+
 # --- Activity segments kept up to date from a stream ------------------------------------------
 
 FRAME_SCHEMA = "session_id bigint, seq bigint, active boolean"
