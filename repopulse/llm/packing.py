@@ -16,17 +16,22 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 #: Id that ends every document.
 END_ID = 1
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 600_000
+#: Runs of punctuation whose ids a Python worker remembers.
+REMEMBERED_MARKS = 10_000
 #: Pieces packed together in one task, about.
 SHARD_PIECES = 8192
 
+#: Byte-level vocabularies write the bytes that have no visible Latin-1 character as those from 256 on, in order.
+_VISIBLE = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
 
-class WordTokenizer:
+
+class WordTokenizer(dict):
     """Token ids of texts, for a vocabulary whose tokens never span white space.
 
     Tokenising is slow and words recur, so the ids of each word are worked out once and
@@ -39,8 +44,7 @@ class WordTokenizer:
     def __init__(self, file: str):
         self._tokenizer = Tokenizer.from_file(file)
         self._merges = self._tokenizer.model
-        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._known: dict[bytes, bytes] = {}
+        self._marks: dict[str, list[int]] = {}  # of the punctuation after words, which is of few kinds
 
     @classmethod
     def of(cls, file: str) -> WordTokenizer:
@@ -49,12 +53,26 @@ class WordTokenizer:
             cls._of_file[file] = cls(file)
         return cls._of_file[file]
 
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = self._ids(word.decode())
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
     def _ids(self, word: str) -> list[int]:
         stem = word.rstrip(".,!*#$%&|;:?")
-        if stem.isalpha() and stem.islower() and unicodedata.is_normalized("NFC", stem):
-            seen = stem if stem.isascii() else self._bytes.pre_tokenize_str(stem)[0][0]
-            return [t.id for t in self._merges.tokenize(seen)] + (self._whole(word[len(stem):]) if len(stem) < len(word) else [])
-        return self._whole(word)
+        if not (stem.isalpha() and stem.islower() and unicodedata.is_normalized("NFC", stem)):
+            return self._whole(word)
+        seen = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_VISIBLE)
+        ids = [t.id for t in self._merges.tokenize(seen)]
+        if marks := word[len(stem) :]:
+            if marks not in self._marks:
+                if len(self._marks) >= REMEMBERED_MARKS:
+                    self._marks.clear()
+                self._marks[marks] = self._whole(marks)
+            ids += self._marks[marks]
+        return ids
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,15 +82,7 @@ class WordTokenizer:
         raw = (text or "").encode("utf-8", "replace")
         # The vocabulary is lower case; only its special tokens, such as <|endoftext|>, tell case apart.
         words = (raw if b"<|" in raw else raw.lower()).split()
-        known = self._known
-        new = set(words).difference(known)
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = set(words)
-        for word in new:
-            ids = self._ids(word.decode())
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, with_ids: bool = False) -> DataFrame:
