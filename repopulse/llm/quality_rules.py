@@ -62,12 +62,11 @@ def ledger(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr(f"if(size(words) < {WINDOW}, array(), transform(sequence(0, size(words) - {WINDOW}), i -> xxhash64({window})))").alias("windows"),
     )
-    # A window's hash and its place in one number, so that sorting plain numbers brings equal windows together.
+    # Sorting by hash brings equal windows together.
     rest = [c for c in counted.columns if c != "windows"]
-    ordered = counted.select(*rest, F.expr("sort_array(transform(windows, (h, i) -> pmod(h, 4611686018427387904 div n_words) * n_words + i))").alias("places"))
+    ordered = counted.select(*rest, F.expr("sort_array(transform(windows, (h, i) -> struct(h, i)))").alias("places"))
     again = ordered.select(*rest, F.expr(
-        "sort_array(filter(transform(places, (p, i) -> if(p div n_words = get(places, i - 1) div n_words"
-        " or p div n_words = get(places, i + 1) div n_words, p % n_words, null)), p -> p is not null))"
+        "sort_array(filter(transform(places, (p, i) -> if(p.h = get(places, i - 1).h or p.h = get(places, i + 1).h, p.i, null)), p -> p is not null))"
     ).alias("starts"))
     covered = f"aggregate(transform(starts, (s, i) -> least({WINDOW}L, coalesce(get(starts, i + 1) - s, {WINDOW}L))), 0L, (n, x) -> n + x)"
     measured = again.select(*rest, F.expr(covered).alias("n_repeat_words"))
