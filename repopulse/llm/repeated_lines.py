@@ -63,6 +63,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
 
     held = texts.mapInArrow(suspects, "doc_id long, line binary")
     shared = held.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")).filter(F.col("docs") >= min_docs)
+    shared = shared.checkpoint()  # as a table of its own, so that Spark can split the join at a line that very many documents hold
     drops = (
         held.join(shared.select("line", "keeper"), "line")
         .filter(F.col("doc_id") < F.col("keeper"))
