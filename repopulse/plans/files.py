@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.columns import repo_name_from_url, utc_date
+from repopulse.operators.pairs import pairs_together
 from repopulse.sources.tables import read_table
 
 #: Words in a commit message that tell a bug fix.
@@ -53,13 +54,29 @@ def fix_origins(spark: SparkSession, data_dir: str, fix_words: tuple[str, ...] =
     )
 
 
+def file_co_changes(spark: SparkSession, data_dir: str, least: int = 2) -> DataFrame:
+    """Files of a repository that ``least`` commits or more changed together, and how many changed each."""
+    changes = changed_files(read_table(spark, data_dir, "commit_dump"))
+    pairs = pairs_together(changes.select(F.col("full_name").alias("scope"), F.col("document_key").alias("set_id"), F.col("filename").alias("item")), least)
+    return pairs.toDF("full_name", "file_a", "file_b", "commits", "commits_a", "commits_b")
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) --------------------
 
-FIX_ORIGINS_SQL = rf"""
+_CHANGES_SQL = """
 WITH c AS (
   SELECT DISTINCT _id."$oid" AS k, nullif(regexp_extract(html_url, '^.*?://[^/]*/(.*)/commit/', 1), '') AS repo,
          commit.committer.date AS d, commit.message AS m, unnest(files).filename AS f
-  FROM commit_dump),
+  FROM commit_dump)"""
+
+FILE_CO_CHANGES_SQL = f"""{_CHANGES_SQL},
+o AS (SELECT k, repo, f, count(*) OVER (PARTITION BY repo, f) AS n FROM c WHERE repo IS NOT NULL AND f IS NOT NULL)
+SELECT a.repo, a.f, b.f, count(*), any_value(a.n), any_value(b.n)
+FROM o AS a JOIN o AS b ON a.k = b.k AND a.f < b.f
+GROUP BY a.repo, a.f, b.f HAVING count(*) > 1
+"""
+
+FIX_ORIGINS_SQL = rf"""{_CHANGES_SQL},
 o AS (SELECT * FROM c WHERE repo IS NOT NULL AND d IS NOT NULL AND f IS NOT NULL)
 SELECT x.k, x.repo, x.f, max((o.d, o.k))[2], max(o.d)
 FROM o AS x JOIN o ON o.repo = x.repo AND o.f = x.f AND o.d < x.d
