@@ -131,7 +131,7 @@ def _summarise(batches: Iterable[pa.RecordBatch], threshold: int) -> Iterator[pa
     go. What was taken in all is less than ``threshold``.
     """
 
-    def merged(final: bool = False) -> None:
+    def merged() -> None:
         nonlocal held, waiting, taken
         hashes, counts = _summed(*zip(held, *waiting))
         if len(counts) > capacity:
