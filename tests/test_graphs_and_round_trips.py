@@ -2,12 +2,14 @@
 
 import collections
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from repopulse.operators import graph
+from repopulse.operators.ancestors import ancestor_counts
 from repopulse.operators.ranks import link_ranks
 from repopulse.plans import dumps, exports, graphs
 from repopulse.sources import changes, snapshots, tables
@@ -65,6 +67,27 @@ def test_commits_on_or_after_a_cycle_have_no_generation(spark):
     assert got == dict.fromkeys("abcdxy") | {"r": 0, "e": 1}
 
 
+def test_ancestors_of_long_histories_are_counted_in_stretches(spark):
+    chance = random.Random(5)
+    parents = {}
+    for history, size in enumerate((1, 3, 40, 9)):  # the third runs over several stretches of 8
+        for k in range(size):
+            near = [f"{history}-{chance.randrange(max(0, k - 12), k)}" for _ in range(chance.choice((1, 1, 2, 3)))] if k else []
+            parents[f"{history}-{k}"] = set(near) | ({f"{history}-0"} if k % 20 == 19 else set())
+    parents |= {"loop": {"loop2", "2-5"}, "loop2": {"loop"}, "after": {"loop"}}
+    reached = {}
+    for sha, near in parents.items():
+        if sha[0].isdigit():
+            reached[sha] = near.union(*(reached[p] for p in near))
+    rows = [(sha, [(p,) for p in near] + [("elsewhere",), (None,)]) for sha, near in parents.items()]
+    rows += [("2-1", None), (None, [("2-3",)]), rows[40]]
+    dump = spark.createDataFrame(rows, "sha string, parents array<struct<sha:string>>")
+    expected = {sha: len(found) for sha, found in reached.items()} | dict.fromkeys(("loop", "loop2", "after"))
+    got = ancestor_counts(dump, stretch=8).collect()
+    assert len(got) == len(expected) and {r.sha: r.ancestors for r in got} == expected
+    assert ancestor_counts(dump.limit(0)).collect() == []
+
+
 # Commits and repositories of invented people and projects.
 COMMITS = "sha string, html_url string, commit struct<author:struct<email:string>,committer:struct<email:string>>, author struct<login:string>, committer struct<login:string>"
 REPOS = "full_name string, parent struct<full_name:string>, source struct<full_name:string>"
