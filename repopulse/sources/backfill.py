@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from repopulse.functions.columns import repo_name_from_url
 from repopulse.sources import changes, store
 
-#: The partition of recovered rows in the archive; no micro-batch has this number.
-RECOVERED = "batch_id=-1"
 REPAIRED, DUMP = "repaired", "dump"
 
 
@@ -41,10 +39,12 @@ def backfill_archive(lost: DataFrame, archive: str) -> None:
     """Append the rows of :func:`lost_commits` to the archive at path ``archive``.
 
     Each row says what it was recovered from, and rows that are there already are left out. So a
-    run that is repeated or stopped anywhere adds nothing twice.
+    run that is repeated or stopped anywhere adds nothing twice. Each run writes a batch of its
+    own; these count down from -1, as micro-batches count up from 0.
     """
-    there = store.read_written(lost.sparkSession, f"{archive}/{RECOVERED}", "recovered_from string")
-    lost.join(there, "recovered_from", "left_anti").write.mode("append").parquet(f"{archive}/{RECOVERED}")
+    there = store.read_written(lost.sparkSession, archive, "recovered_from string, batch_id bigint").where("batch_id < 0")
+    batch = (there.agg(F.min("batch_id")).first()[0] or 0) - 1
+    lost.join(there, "recovered_from", "left_anti").write.mode("append").parquet(f"{archive}/batch_id={batch}")
 
 
 def read_with_origin(spark: SparkSession, archive: str) -> DataFrame:

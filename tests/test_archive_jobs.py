@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from repopulse.plans import state
 from repopulse.sources import backfill, changes, compaction, store
@@ -71,13 +72,23 @@ def test_purge_takes_deleted_repositories_only(spark, scratch):
     day = dt.datetime(2013, 5, 1)
     rows = [(day, None, k, k, 0, name) for k, name in enumerate(["x/a", "x/a", "X/A", "x/b", None, "x/d"])] + [(None,) * 6] * 2
     archive = spark.createDataFrame(rows, changes.COMMIT_SCHEMA)
-    compaction.purge_archive(archive, gone, scratch)
-    assert _rows(compaction.read_purge_report(spark, scratch)) == [("x/a", 2), ("x/e", 0)]
-    kept = compaction.read_compacted(spark, scratch, changes.COMMIT_SCHEMA).drop("day")
-    assert _rows(kept) == sorted(rows[2:], key=repr)
-    compaction.purge_archive(kept, gone, scratch)
-    assert _rows(compaction.read_purge_report(spark, scratch)) == [("x/a", 0), ("x/e", 0)]
-    assert _rows(compaction.read_compacted(spark, scratch, changes.COMMIT_SCHEMA).drop("day")) == sorted(rows[2:], key=repr)
+    compaction.compact_archive(archive.withColumn("batch_id", F.lit(0)), scratch)
+
+    def kept():
+        return _rows(compaction.read_compacted(spark, scratch, changes.COMMIT_SCHEMA).drop("day"))
+
+    for removed in (2, 0):
+        compaction.purge_archive(gone, scratch, changes.COMMIT_SCHEMA)
+        assert _rows(compaction.read_purge_report(spark, scratch)) == [("x/a", removed), ("x/e", 0)]
+        assert kept() == sorted(rows[2:], key=repr)
+    # Purged rows stay away when a batch is added, and a day may lose all its rows.
+    other = dt.datetime(2013, 5, 2)
+    more = [(other, None, 9, 9, 0, "x/e")]
+    batches = archive.withColumn("batch_id", F.lit(0)).unionByName(spark.createDataFrame(more, changes.COMMIT_SCHEMA).withColumn("batch_id", F.lit(1)))
+    compaction.compact_archive(batches, scratch)
+    assert kept() == sorted(rows[2:] + more, key=repr)
+    compaction.purge_archive(gone, scratch, changes.COMMIT_SCHEMA)
+    assert kept() == sorted(rows[2:], key=repr)
 
 
 def test_repositories_reach_commits_that_came_before_them(spark, scratch):

@@ -158,20 +158,37 @@ def test_dumps_answer_questions_and_a_second_run_adds_nothing(spark, sf0001, scr
         assert jobs.read_archive(spark, f"{scratch}/commits", changes.COMMIT_SCHEMA).count() == commits.count()
 
 
-def test_compaction_keeps_every_row_and_publishes_whole_versions(spark, sf0001, scratch, monkeypatch):
-    archive = changes.flat_commits(tables.read_table(spark, sf0001, "commit_feed")).repartition(20)
-    want = spark_rows(archive)
-    for _ in range(2):
-        compaction.compact_archive(archive, scratch)
-        compacted = compaction.read_compacted(spark, scratch, changes.COMMIT_SCHEMA)
-        assert spark_rows(compacted.drop("day")) == want
-    assert compacted.where("NOT day <=> to_date(commit_date)").isEmpty()
-    assert len(compacted.inputFiles()) == compacted.select("day").distinct().count()
+def test_compaction_adds_new_batches_to_their_days_only(spark, sf0001, scratch, monkeypatch):
+    root, schema = f"{scratch}/by_day", changes.COMMIT_SCHEMA
+    rows = changes.flat_commits(tables.read_table(spark, sf0001, "commit_feed")).persist()
+    last = rows.agg(F.max("commit_date")).first()[0]
+
+    def write(batch, new):
+        new.repartition(5).write.parquet(f"{scratch}/archive/batch_id={batch}")
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{scratch}/archive")
+
+    def compacted():
+        return compaction.read_compacted(spark, root, schema)
+
+    archive = write(0, rows)
+    compaction.compact_archive(archive, root)
+    compaction.compact_archive(archive, root)  # nothing is new
+    assert spark_rows(compacted().drop("day")) == spark_rows(rows)
+    assert compacted().where("NOT day <=> to_date(commit_date)").isEmpty()
+    files = set(compacted().inputFiles())
+    assert len(files) == compacted().select("day").distinct().count()
 
     def stop(*_):
-        raise RuntimeError("stopped before the new version is published")
-
-    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(compaction, "_newest", stop)
-        compaction.compact_archive(archive.limit(1), scratch)
-    assert spark_rows(compaction.read_compacted(spark, scratch, changes.COMMIT_SCHEMA).drop("day")) == want
+        raise InterruptedError
+
+    late = rows.where(F.col("commit_date") == last).limit(1).unionByName(rows.where("commit_date IS NULL").limit(1))
+    for batch in (1, -1):
+        archive = write(batch, late)
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(compaction, "_publish", stop)
+            compaction.compact_archive(archive, root)
+        assert set(compacted().inputFiles()) == files
+        compaction.compact_archive(archive, root)
+        assert spark_rows(compacted().drop("day")) == spark_rows(archive.drop("batch_id"))
+        assert len(files - set(compacted().inputFiles())) == late.count()
+        files = set(compacted().inputFiles())
