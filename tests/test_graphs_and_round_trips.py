@@ -40,31 +40,36 @@ def _generations(rows):
     return gen
 
 
-def test_generations_match_brute_force(spark, data_root):
+@pytest.mark.parametrize("whole", (100, graph.WHOLE))
+def test_generations_match_brute_force(spark, data_root, whole):
     for scale in ["sf0.01", "odd"]:
         path = f"{data_root}/{scale}"
         expected = _generations(pq.read_table(f"{path}/commit_dump.parquet", columns=["sha", "parents"]).to_pylist())
-        got = {r["sha"]: r["generation"] for r in graphs.commit_generations(spark, path).collect()}
+        got = {r["sha"]: r["generation"] for r in graph.generations(spark.read.parquet(f"{path}/commit_dump.parquet"), whole).collect()}
         assert got == expected
 
 
-def test_merge_takes_the_longer_side(spark):
+@pytest.mark.parametrize("whole", (0, graph.WHOLE))
+def test_merge_takes_the_longer_side(spark, whole):
     # a <- b <- c <- m and a <- m: m is one above c.
     rows = [("a", []), ("b", ["a"]), ("c", ["b"]), ("m", ["c", "a"]), ("n", ["m", "zzz"])]
     df = spark.createDataFrame(
         [(s, [(p, None, None) for p in ps]) for s, ps in rows],
         "sha string, parents array<struct<sha:string,url:string,html_url:string>>",
     )
-    got = {r["sha"]: r["generation"] for r in graph.generations(df).collect()}
+    got = {r["sha"]: r["generation"] for r in graph.generations(df, whole).collect()}
     assert got == {"a": 0, "b": 1, "c": 2, "m": 3, "n": 4}
 
 
-def test_commits_on_or_after_a_cycle_have_no_generation(spark):
+@pytest.mark.parametrize("whole", (0, 5, graph.WHOLE))
+def test_commits_on_or_after_a_cycle_have_no_generation(spark, whole):
     parents = {"a": ["b"], "b": ["c"], "c": ["a"], "d": ["a", "r"], "r": [], "e": ["r"], "x": ["y", "r"], "y": ["x", "r"]}
+    parents |= {"own": ["own"], "alone": [], "k": ["l"], "l": ["elsewhere"]}
     rows = [(sha, [(p,) for p in ps]) for sha, ps in parents.items()]
     dump = spark.createDataFrame(rows, "sha string, parents array<struct<sha:string>>")
-    got = {r.sha: r.generation for r in graph.generations(dump).collect()}
-    assert got == dict.fromkeys("abcdxy") | {"r": 0, "e": 1}
+    rows = graph.generations(dump, whole).collect()
+    assert len(rows) == len(parents)
+    assert {r.sha: r.generation for r in rows} == dict.fromkeys((*"abcdxy", "own")) | {"r": 0, "e": 1, "alone": 0, "k": 1, "l": 0}
 
 
 def test_ancestors_of_long_histories_are_counted_in_stretches(spark):
