@@ -11,11 +11,15 @@ def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
 
     One way, links run from a node to smaller ones, and the node is tied as well. Both
     ways, only the larger neighbours are tied anew.
+
+    The join has a second key, so that Spark shuffles the minima again for it. It splits the
+    links of a large component's centre only if both sides come straight from a shuffle.
     """
     if both_ways:
         links = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    tied = links.join(least, "a")
+    key = F.xxhash64("a").alias("key")
+    tied = links.select("*", key).join(least.select("*", key), ["a", "key"])
     if both_ways:
         return tied.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
     return tied.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b"))).distinct()
