@@ -8,6 +8,26 @@ from pyspark.sql import functions as F
 #: Items of a set of which all pairs are formed.
 SMALL_SET = 64
 
+#: Pairs that one task forms, about: it holds them in memory while it counts them.
+TASK_PAIRS = 1 << 20
+
+#: Items of a set that are paired with all later ones in one task.
+STRETCH = 64
+
+
+def count_pairs(sets: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """How many sets hold each pair: ``a, b, together``. ``sets`` has ``members``, a sorted array without repeats.
+
+    Sets are dealt out in stretches, to so many tasks that each forms about ``task_pairs`` pairs.
+    """
+    size = F.size("members")
+    pairs = sets.agg(F.sum(size.cast("long") * (size - 1) / 2)).first()[0] or 0
+    stretches = sets.where(size > 1).select("members", F.explode(F.sequence(F.lit(1), size, F.lit(STRETCH))).alias("start"))
+    stretches = stretches.select(F.slice("members", F.col("start"), STRETCH).alias("some"), F.slice("members", F.col("start"), size).alias("rest"))
+    first = stretches.repartition(int(pairs // task_pairs) + 1).select(F.posexplode("some").alias("at", "a"), "rest")
+    later = F.slice("rest", F.col("at") + 2, F.size("rest"))
+    return first.select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count("*").alias("together"))
+
 
 def pairs_together(members: DataFrame, least: int = 2, small_set: int = SMALL_SET) -> DataFrame:
     """Pairs of items that are together in ``least`` sets or more.
@@ -18,30 +38,33 @@ def pairs_together(members: DataFrame, least: int = 2, small_set: int = SMALL_SE
 
     Items in fewer than ``least`` sets form no pairs. All pairs of what is left are formed for sets
     of up to ``small_set`` items. A larger set would give very many, most of them in no other set.
-    So its items are grouped by the large sets that hold them, and only groups that share
-    ``least`` large sets are paired, which gives no pair too many.
+    So its items are grouped by the large sets that hold them, and pairs of groups are counted.
+    Only groups that share ``least`` large sets give all pairs of their items. The large sets that
+    other groups share are added to the pairs found in small sets. Items, sets and groups are
+    numbered, so that a pair stays small however many sets hold it.
     """
-    totals = members.groupBy("scope", "item").agg(F.count("*").alias("sets")).where(F.col("sets") >= least).checkpoint()
-    kept = members.join(totals.drop("sets"), ["scope", "item"], "left_semi").checkpoint()
-    large_sets = kept.groupBy("set_id").count().where(F.col("count") > small_set).select("set_id")
-
-    small = kept.join(large_sets, "set_id", "left_anti").groupBy("scope", "set_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    later = F.expr("explode(flatten(transform(items, (a, i) -> transform(slice(items, i + 2, size(items)), b -> struct(a, b)))))")
-    counted = small.select("scope", later.alias("pair")).groupBy("scope", "pair").agg(F.count("*").alias("in_small")).select("scope", "pair.*", "in_small")
-
-    held = kept.join(large_sets, "set_id", "left_semi").groupBy("scope", "item").agg(F.array_sort(F.collect_list("set_id")).alias("large")).checkpoint()
-    groups = held.where(F.size("large") >= least).select("scope", "large").distinct()
-    sharing = groups.select("scope", "large", F.explode("large").alias("set_id"))
-    near = sharing.join(sharing.withColumnRenamed("large", "other"), ["scope", "set_id"]).where("large <= other")
-    near = near.groupBy("scope", "large", "other").count().where(F.col("count") >= least).select("scope", "large", "other")
-    paired = near.join(held.withColumnRenamed("item", "x"), ["scope", "large"]).join(held.select("scope", F.col("large").alias("other"), F.col("item").alias("y")), ["scope", "other"])
-    paired = paired.where("large != other OR x < y").select("scope", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0).alias("in_small"))
-
-    pairs = counted.unionByName(paired).groupBy("scope", "a", "b").agg(F.sum("in_small").alias("in_small"))
-    facts = totals.join(held, ["scope", "item"], "left")
-    for side in ("a", "b"):
-        pairs = pairs.join(facts.select("scope", F.col("item").alias(side), F.col("sets").alias(f"in_{side}"), F.col("large").alias(f"large_{side}")), ["scope", side])
-    nothing = F.array().cast("array<string>")
-    in_large = F.size(F.array_intersect(F.coalesce("large_a", nothing), F.coalesce("large_b", nothing)))
-    found = pairs.withColumn("together", F.col("in_small") + in_large).where(F.col("together") >= least)
-    return found.select("scope", "a", "b", "together", "in_a", "in_b")
+    totals = members.groupBy("scope", "item").agg(F.count("*").alias("sets")).where(F.col("sets") >= least)
+    totals = totals.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    sets = members.join(totals.drop("sets"), ["scope", "item"]).groupBy("scope", "set_id").agg(F.array_sort(F.collect_list("id")).alias("members"))
+    sets = sets.where(F.size("members") > 1).select("members", F.monotonically_increasing_id().alias("set")).checkpoint()
+    in_small = count_pairs(sets.where(F.size("members") <= small_set))
+
+    held = sets.where(F.size("members") > small_set).select("set", F.explode("members").alias("id"))
+    held = held.groupBy("id").agg(F.array_sort(F.collect_list("set")).alias("large"))
+    groups = held.groupBy("large").agg(F.min("id").alias("group"), F.collect_list("id").alias("ids")).checkpoint()
+    group_sets = groups.select("group", F.explode("large").alias("set")).groupBy("set").agg(F.array_sort(F.collect_list("group")).alias("members"))
+    within = groups.select("group", "group", F.size("large").cast("long"))
+    shared = count_pairs(group_sets).union(within).toDF("group_a", "group_b", "together")
+
+    grouped = groups.select("group", F.explode("ids").alias("id"))
+    of_a, of_b = grouped.toDF("group_a", "a"), grouped.toDF("group_b", "b")
+    often = shared.where(F.col("together") >= least).join(of_a, "group_a").join(of_b, "group_b").where("group_a != group_b OR a < b")
+    known = in_small.drop("together").join(of_a, "a").join(of_b, "b").select("a", "b", F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b"))
+    seldom = known.join(shared.where(F.col("together") < least), ["group_a", "group_b"])
+    in_large = often.unionByName(seldom).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "together")
+
+    found = in_small.unionByName(in_large).groupBy("a", "b").agg(F.sum("together").alias("together")).where(F.col("together") >= least)
+    item = F.struct("item", "sets")
+    found = found.join(totals.select("scope", F.col("id").alias("a"), item.alias("x")), "a").join(totals.select(F.col("id").alias("b"), item.alias("y")), "b")
+    found = found.select("scope", "together", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return found.select("scope", F.col("a.item").alias("a"), F.col("b.item").alias("b"), "together", F.col("a.sets").alias("in_a"), F.col("b.sets").alias("in_b"))
