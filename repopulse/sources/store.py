Publish to a new topic without a join

Symptom: dump_to_answers_job shuffled every message of both dumps before it published them to empty topics.
Evidence: 98 of the 100 MB that it shuffled for 64,353 documents came from the join with messages already on the topics.
Fix: a table that has not been written yet is now known to be empty, so Spark drops joins with it; a repeated run still joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 847 s, shuffle 1.01 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.54 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3539 -> 2392 s, shuffle 6.09 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 33.57 -> 33.36 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 71 -> 69 MB; with hot keys, at 1 GB of input CPU 967 -> 721 s, shuffle 1.01 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.54 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -38,7 +38,7 @@ def read_written(spark: SparkSession, path: str, schema: str | StructType) -> Da
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # the limit tells the optimizer, which drops joins with it
 
 
 def save_answers(documents: DataFrame, store: str) -> None:

@@ -158,6 +158,19 @@ def test_dumps_answer_questions_and_a_second_run_adds_nothing(spark, sf0001, scr
         assert jobs.read_archive(spark, f"{scratch}/commits", changes.COMMIT_SCHEMA).count() == commits.count()
 
 
+def test_a_new_topic_takes_messages_without_a_join(spark, scratch, monkeypatch):
+    rows = [(b"a",), (b"a",), (b"",), (None,)]
+    written, write = [], topics.write_messages
+    monkeypatch.setattr(topics, "write_messages", lambda messages, path: (written.append(messages), write(messages, path)))
+    for _ in range(2):
+        topics.publish_missing(spark.createDataFrame(rows[:3], "value binary"), f"{scratch}/topic")
+    topics.publish_missing(spark.createDataFrame(rows, "value binary"), f"{scratch}/other")
+    joins = ["Join" in m._jdf.queryExecution().optimizedPlan().toString() for m in written]
+    assert joins == [False, True, False]
+    for name, want in (("topic", rows[:3]), ("other", rows)):
+        assert spark_rows(topics.read_published(spark, f"{scratch}/{name}")) == spark_rows(spark.createDataFrame(rows[: len(want)], "value binary"))
+
+
 def test_compaction_adds_new_batches_to_their_days_only(spark, sf0001, scratch, monkeypatch):
     root, schema = f"{scratch}/by_day", changes.COMMIT_SCHEMA
     rows = changes.flat_commits(tables.read_table(spark, sf0001, "commit_feed")).persist()
