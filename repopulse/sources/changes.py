Parse the payload of each change event once

Symptom: dump_to_answers_job and all other jobs over change feeds spent most of their time on decoding messages.
Evidence: the payload was parsed within a branch of a condition, where Spark does not share equal expressions and parses the text anew for each use.
Fix: the text is taken out first and parsed outside the branch, where its parse is shared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 847 s, shuffle 1.01 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.54 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3539 -> 2392 s, shuffle 6.09 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 33.57 -> 33.36 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 71 -> 69 MB; with hot keys, at 1 GB of input CPU 967 -> 721 s, shuffle 1.01 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.54 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -50,11 +50,9 @@ def classify(messages: DataFrame, value_col: str = "value") -> DataFrame:
     env = messages.withColumn("_envelope", _parse_object(text))
     env = env.withColumn("_payload", J.leaf(F.col("_envelope"), "$.payload"))
     payload = F.col("_payload")
-    event = F.when(J.is_object(payload), payload).when(
-        J.json_type(payload) == "STRING",
-        _parse_object(F.variant_get(payload, "$", "string")),
-    )
-    env = env.withColumn("event", event)
+    # The text comes first and in a column of its own: in a branch, Spark would parse it anew at each use.
+    env = env.withColumn("_payload_text", F.when(J.json_type(payload) == "STRING", F.variant_get(payload, "$", "string")))
+    env = env.withColumn("event", F.coalesce(_parse_object(F.col("_payload_text")), F.when(J.is_object(payload), payload)))
     reason = (
         F.when(F.col(value_col).isNull(), F.lit(NULL_VALUE))
         .when(F.col("_envelope").isNull(), F.lit(INVALID_JSON))
@@ -62,7 +60,7 @@ def classify(messages: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.is_variant_null(payload), F.lit(NULL_PAYLOAD))
         .when(F.col("event").isNull(), F.lit(BAD_PAYLOAD))
     )
-    return env.withColumn("reason", reason).drop("_envelope", "_payload")
+    return env.withColumn("reason", reason).drop("_envelope", "_payload", "_payload_text")
 
 
 def header_columns(event: Column) -> list[Column]:

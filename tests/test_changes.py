@@ -31,6 +31,13 @@ def _messages(spark, values):
     )
 
 
+def test_each_text_is_parsed_once(spark, scratch, capsys):
+    _messages(spark, ["{}"]).write.parquet(f"{scratch}/topic")
+    changes.classify(spark.read.parquet(f"{scratch}/topic")).explain("codegen")
+    code = capsys.readouterr().out.partition("Generated code")[2]
+    assert code.count("VariantExpressionEvalUtils.parseJson(") == 2  # the envelope and the payload in it
+
+
 def test_escaped_and_inline_payloads_decode_to_the_same_row(spark):
     escaped = json.dumps({"schema": SCHEMA, "payload": json.dumps(EVENT)})
     inline = json.dumps({"schema": SCHEMA, "payload": EVENT})
